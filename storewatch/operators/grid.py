@@ -14,6 +14,8 @@ rows come from `posexplode`, and cell cleaning is a JVM regex in `transform`.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +74,20 @@ def parse_captures(captures: DataFrame, specs: dict[str, ReportSpec]) -> DataFra
     return parsed.withColumn("outcome", outcome)
 
 
+def read_grids(pages: DataFrame, html_col: str = "html", grid_id_col: str = "grid_id"
+               ) -> DataFrame:
+    """Add the raw `grid` of any table of pages; other columns pass through.
+
+    The html and grid id columns are dropped from the output.
+    """
+    keep = [f for f in pages.schema.fields if f.name not in (html_col, grid_id_col)]
+    src = pages.select(*[f.name for f in keep], F.col(html_col).alias("html"),
+                       F.col(grid_id_col).alias("grid_id"))
+    schema = T.StructType(keep + [T.StructField("grid", PARSED_SCHEMA["grid"].dataType)])
+    names = [f.name for f in keep]
+    return src.mapInArrow(partial(htmlgrid.parse_arrow_batches, pass_through=names), schema)
+
+
 def capture_outcomes(parsed: DataFrame) -> DataFrame:
     """The outcome ledger: one row per poll attempt."""
     return parsed.select("capture_id", "report", "region", "cut_off", "captured_at", "outcome")

@@ -134,12 +134,13 @@ PASS_THROUGH = ["capture_id", "report", "region", "cut_off", "captured_at",
 GRID_ARROW_TYPE = pa.list_(pa.list_(pa.string()))
 
 
-def parse_arrow_batches(batches):
+def parse_arrow_batches(batches, pass_through=PASS_THROUGH):
     """mapInArrow body: add each page's raw grid, drop the html and grid_id columns."""
+    names = list(pass_through)
     for batch in batches:
         htmls = batch.column("html").to_pylist()
         grid_ids = batch.column("grid_id").to_pylist()
         grids = [read_grid(h, g) for h, g in zip(htmls, grid_ids)]
-        cols = [batch.column(name) for name in PASS_THROUGH]
+        cols = [batch.column(name) for name in names]
         cols.append(pa.array(grids, type=GRID_ARROW_TYPE))
-        yield pa.RecordBatch.from_arrays(cols, names=PASS_THROUGH + ["grid"])
+        yield pa.RecordBatch.from_arrays(cols, names=names + ["grid"])
