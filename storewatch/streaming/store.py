@@ -1,0 +1,143 @@
+"""The table store kept by the capture ingest.
+
+Each micro-batch writes its own partition (`batch_id=N`) of a few append-only
+tables: the outcome ledger (one row per new capture), the valid lag rows,
+the rows of accepted version pages, error events and alerts. A replayed
+batch id overwrites its own partitions, and captures already in the ledger
+are skipped, so neither a restart nor a capture delivered twice adds rows.
+
+The monitoring tables are then read *through* the ledger: the final staging,
+daily version tables and markers keep the latest capture per key whatever
+order captures arrived in, and a failed transaction-lag poll voids its
+cut-off in the history even when the failure arrives after the pages. The
+stored tables found before the first capture are the starting state.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from storewatch import schemas
+from storewatch.operators import snapshots
+
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("capture_id", T.LongType()),
+    T.StructField("report", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("cut_off", T.TimestampNTZType()),
+    T.StructField("captured_at", T.TimestampNTZType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("data_rows", T.IntegerType()),
+    T.StructField("valid_rows", T.IntegerType()),
+    T.StructField("rejected_rows", T.IntegerType()),
+    T.StructField("accepted", T.BooleanType()),
+])
+
+LAG_ROW_SCHEMA = T.StructType(
+    [T.StructField("capture_id", T.LongType()), T.StructField("report", T.StringType()),
+     T.StructField("cut_off", T.TimestampNTZType()),
+     T.StructField("captured_at", T.TimestampNTZType())]
+    + list(schemas.LAG_STAGING.fields))
+
+POS_ROW_SCHEMA = T.StructType([T.StructField("capture_id", T.LongType())]
+                              + list(schemas.POS_VERSIONS.fields))
+KIOSK_ROW_SCHEMA = T.StructType([T.StructField("capture_id", T.LongType())]
+                                + list(schemas.KIOSK_VERSIONS.fields))
+
+EVENT_SCHEMA = T.StructType([
+    T.StructField("capture_id", T.LongType()), T.StructField("report", T.StringType()),
+    T.StructField("region", T.StringType()), T.StructField("logged_at", T.TimestampNTZType()),
+    T.StructField("kind", T.StringType()), T.StructField("message", T.StringType()),
+])
+ALERT_SCHEMA = T.StructType(list(EVENT_SCHEMA.fields[:5]) + [
+    T.StructField("title", T.StringType()), T.StructField("text", T.StringType())])
+
+TABLES = {
+    "ledger": LEDGER_SCHEMA,
+    "lag_rows": LAG_ROW_SCHEMA,
+    "pos_rows": POS_ROW_SCHEMA,
+    "kiosk_rows": KIOSK_ROW_SCHEMA,
+    "events": EVENT_SCHEMA,
+    "alerts": ALERT_SCHEMA,
+}
+
+
+def _join(root: str, *parts: str) -> str:
+    return "/".join([root.rstrip("/")] + list(parts))
+
+
+class MonitoringStore:
+    """Append-only batch partitions under `root`, plus the starting tables."""
+
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame]):
+        self.spark = spark
+        self.root = root
+        self.base = base
+
+    def path(self, table: str, batch_id: int | None = None) -> str:
+        if batch_id is None:
+            return _join(self.root, table)
+        return _join(self.root, table, f"batch_id={batch_id}")
+
+    def write(self, table: str, df: DataFrame, batch_id: int) -> None:
+        cols = [f.name for f in TABLES[table].fields]
+        df.select(*cols).write.mode("overwrite").parquet(self.path(table, batch_id))
+
+    def read(self, table: str, before_batch: int | None = None) -> DataFrame:
+        schema = T.StructType(list(TABLES[table].fields)
+                              + [T.StructField("batch_id", T.LongType())])
+        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(jvm_path):
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(self.path(table))
+        if before_batch is not None:
+            df = df.where(F.col("batch_id") < before_batch)
+        return df
+
+    # -- final tables, read through the ledger ---------------------------------
+
+    def ledger(self) -> DataFrame:
+        return self.read("ledger").drop("batch_id")
+
+    def lag_history(self) -> DataFrame:
+        led = self.ledger()
+        voided = (led.where(F.col("report").isin(*schemas.TRANSACTION_REPORTS)
+                            & (F.col("outcome") == "failed") & F.col("cut_off").isNotNull())
+                     .select("region", "cut_off").distinct())
+        added = snapshots.append_captured_rows(self.base["lag_history"], self.read("lag_rows"))
+        return snapshots.rollback_snapshot(added, voided)
+
+    def lag_staging(self) -> DataFrame:
+        grids = self.ledger().where(F.col("report").isin(*schemas.LAG_REPORTS)
+                                    & (F.col("outcome") == "grid"))
+        return snapshots.replace_feed(self.base["lag_staging"], self.read("lag_rows"), grids)
+
+    def _versions(self, report: str, table: str, rows: str, cols) -> DataFrame:
+        accepted = self.ledger().where((F.col("report") == report) & F.col("accepted"))
+        return snapshots.replace_day(self.base[table], self.read(rows), accepted, cols)
+
+    def pos_versions(self) -> DataFrame:
+        return self._versions("POS", "pos_versions", "pos_rows", snapshots.POS_COLS)
+
+    def kiosk_versions(self) -> DataFrame:
+        return self._versions("KIOSK", "kiosk_versions", "kiosk_rows", snapshots.KIOSK_COLS)
+
+    def check_markers(self, once_per_day: bool = False) -> DataFrame:
+        ac = self.ledger().where(F.col("outcome") == "all_clear")
+        return snapshots.mark_all_clear(self.base["check_markers"], ac, once_per_day)
+
+    def error_events(self) -> DataFrame:
+        return self.read("events").drop("batch_id")
+
+    def alert_outbox(self) -> DataFrame:
+        return self.read("alerts").drop("batch_id")
+
+    def hourly_feed_counts(self) -> DataFrame:
+        grids = self.ledger().where(F.col("report").isin(*schemas.LAG_REPORTS)
+                                    & (F.col("outcome") == "grid"))
+        return (grids.groupBy("report", F.date_trunc("hour", "cut_off").cast("timestamp_ntz").alias("window_start"))
+                     .agg(F.countDistinct("capture_id").alias("captures"),
+                          F.sum("valid_rows").cast("long").alias("valid_rows")))
