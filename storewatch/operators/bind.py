@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storewatch import schemas
-from storewatch.functions.text import clean_cells, is_int_text, parse_int, parse_ts, ts_cell_ok
+from storewatch.functions.text import is_int_text, parse_int, parse_ts, ts_cell_ok
 from storewatch.operators.grid import data_rows
 
 
@@ -46,18 +46,57 @@ def _time_cells_ok(layout, cells: Column | None = None) -> Column:
 
 # -- lag reports -------------------------------------------------------------
 
-def lag_reject_reason() -> Column:
-    """First failing check of a lag data row, or null for a row that can load."""
+def lag_reason_of(cells: Column, report: Column) -> Column:
+    """First failing check of a lag data row's cells, or null when it can load."""
     width = len(schemas.LAG_CELLS)
     return (
-        F.when(F.col("cell_count") != width, "bad_width")
-        .when(F.coalesce(F.lower(_cell(3)) != F.lower(F.col("report")), F.lit(True)),
+        F.when(F.size(cells) != width, "bad_width")
+        .when(F.coalesce(F.lower(_cell(3, cells)) != F.lower(report), F.lit(True)),
               "feed_mismatch")
-        .when(~is_int_text(_cell(6)), "bad_number")
-        .when(~(ts_cell_ok(_cell(4)) & ts_cell_ok(_cell(5))), "bad_timestamp")
+        .when(~is_int_text(_cell(6, cells)), "bad_number")
+        .when(~(ts_cell_ok(_cell(4, cells)) & ts_cell_ok(_cell(5, cells))), "bad_timestamp")
     )
 
 
+def lag_reject_reason() -> Column:
+    """`lag_reason_of` over the `cells` and `report` columns."""
+    return lag_reason_of(F.col("cells"), F.col("report"))
+
+
+def numbered_data_rows(grid: Column | None = None) -> Column:
+    """array<struct<row_no, cells>> of a grid's data rows (rows holding a <td>)."""
+    g = F.col("grid") if grid is None else grid
+    numbered = F.transform(g, lambda r, i: F.struct((i + 1).cast("int").alias("row_no"),
+                                                    r.alias("cells")))
+    return F.filter(numbered, lambda s: F.size(s["cells"]) > 0)
+
+
+def _bound_struct(cells: Column, layout) -> Column:
+    fields = []
+    for i, (name, kind) in enumerate(layout, start=1):
+        c = _cell(i, cells)
+        if kind == "ts":
+            c = parse_ts(c)
+        elif kind == "int":
+            c = parse_int(c)
+        fields.append(c.alias(name))
+    return fields
+
+
+def valid_lag_row_array(report: Column | None = None) -> Column:
+    """array<struct<staging columns>> of the loadable rows of a capture's lag grid."""
+    rc = F.col("report") if report is None else report
+    ok = F.filter(numbered_data_rows(), lambda s: lag_reason_of(s["cells"], rc).isNull())
+    return F.transform(ok, lambda s: F.struct(*_bound_struct(s["cells"], schemas.LAG_CELLS)))
+
+
+def version_row_array(report: str) -> Column:
+    """array<struct<cell columns>> of every data row of a version grid."""
+    layout = _VERSION_LAYOUT[report]
+    return F.transform(numbered_data_rows(),
+                       lambda s: F.struct(*_bound_struct(s["cells"], layout)))
+
+
 def bind_lag_rows(parsed: DataFrame) -> DataFrame:
     """Every data row of lag grids bound to the lag staging columns.
 
@@ -124,8 +163,7 @@ def version_batch_verdicts(parsed: DataFrame, report: str | None = None) -> Data
     if report is not None:
         caps = caps.where(F.col("report") == report)
     numbered = F.transform(
-        "grid", lambda r, i: F.struct((i + 1).cast("int").alias("row_no"),
-                                      clean_cells(r).alias("cells")))
+        "grid", lambda r, i: F.struct((i + 1).cast("int").alias("row_no"), r.alias("cells")))
     data = F.filter(numbered, lambda s: F.size(s["cells"]) > 0)
     bad = F.filter(data, lambda s: ~version_row_ok(s["cells"], F.col("report")))
     out = caps.select(

@@ -8,8 +8,9 @@ capture are removed *after* parsing, which shuffles the small parsed rows
 instead of the pages (copies are identical, so either order gives the same
 rows).
 
-Everything after the parse is built-in Spark: the outcome is a `when` chain,
-rows come from `posexplode`, and cell cleaning is a JVM regex in `transform`.
+Cells come out of the reader already stripped of edge white space, so later
+expressions index plain strings. Everything after the parse is built-in
+Spark: the outcome is a `when` chain and rows come from `posexplode`.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storewatch.functions.text import clean_cells, clean_text
+from storewatch.functions.text import clean_text
 from storewatch.operators import htmlgrid
 from storewatch.sources.specs import ReportSpec, spec_lookup
 
@@ -43,12 +44,13 @@ PARSED_SCHEMA = T.StructType([
     T.StructField("grid", T.ArrayType(T.ArrayType(T.StringType()))),
 ])
 
-def parse_captures(captures: DataFrame, specs: dict[str, ReportSpec]) -> DataFrame:
+def parse_captures(captures: DataFrame, specs: dict[str, ReportSpec], raw_text: bool = False
+                   ) -> DataFrame:
     """One row per distinct capture_id with its raw grid and its outcome.
 
     Columns: capture_id, report, region, cut_off, captured_at, dialog_text,
-    error, html_chars, grid (array<array<string>> of raw cell texts, null when
-    the page has no grid), outcome.
+    error, html_chars, grid (array<array<string>> of cell texts, stripped
+    unless `raw_text`; null when the page has no grid), outcome.
 
     Outcome, first match wins: failed (error set); all_clear (a dialog on a
     report whose dialog means all clear); missing_grid (no html or no table
@@ -61,7 +63,8 @@ def parse_captures(captures: DataFrame, specs: dict[str, ReportSpec]) -> DataFra
         F.when(F.col("error").isNull(), F.col("html")).alias("html"),
         spec_lookup(specs, "grid_id").alias("grid_id"),
     )
-    parsed = src.mapInArrow(htmlgrid.parse_arrow_batches, PARSED_SCHEMA)
+    reader = partial(htmlgrid.parse_arrow_batches, strip=not raw_text)
+    parsed = src.mapInArrow(reader, PARSED_SCHEMA)
     parsed = parsed.dropDuplicates(["capture_id"])
     dialog_clears = F.coalesce(spec_lookup(specs, "dialog_all_clear"), F.lit(False))
     outcome = (
@@ -102,7 +105,7 @@ def grid_rows(parsed: DataFrame, include_failed: bool = False) -> DataFrame:
     src = parsed if include_failed else parsed.where(F.col("error").isNull())
     return (src.select("capture_id", F.posexplode("grid").alias("pos", "raw"))
                .select("capture_id", (F.col("pos") + 1).cast("int").alias("row_no"),
-                       clean_cells("raw").alias("cells")))
+                       F.col("raw").alias("cells")))
 
 
 def drop_header_rows(rows: DataFrame) -> DataFrame:
@@ -123,11 +126,14 @@ def data_rows(parsed: DataFrame, outcome: str | None = "grid") -> DataFrame:
                .select("capture_id", "report", "region", "cut_off", "captured_at",
                        (F.col("pos") + 1).cast("int").alias("row_no"),
                        F.size("raw").cast("int").alias("cell_count"),
-                       clean_cells("raw").alias("cells")))
+                       F.col("raw").alias("cells")))
 
 
 def changed_cells(parsed: DataFrame) -> DataFrame:
-    """Cells whose text changes when edge white space is stripped."""
+    """Cells whose text changes when edge white space is stripped.
+
+    `parsed` must come from `parse_captures(..., raw_text=True)`.
+    """
     rows = (parsed.select("capture_id", F.posexplode("grid").alias("rpos", "raw"))
                   .select("capture_id", "rpos", F.posexplode("raw").alias("cpos", "raw_text")))
     cleaned = rows.select(

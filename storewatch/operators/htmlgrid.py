@@ -9,7 +9,9 @@ table. It follows the reading rules of the report pages:
 * a row's cells are all its descendant <td> elements in document order, nested
   ones included; <th> cells are not cells (header rows come out empty);
 * a cell's text is all text under it with tags removed (<br> adds nothing) and
-  entities decoded (&nbsp; becomes U+00A0); stripping is left to Spark;
+  entities decoded (&nbsp; becomes U+00A0); with `strip` (the default) white
+  space is then stripped from both ends (str.strip: Unicode white space,
+  U+001C-U+001F included), inner white space kept;
 * an unclosed <td>, <th> or <tr> is closed by the next sibling start tag, as a
   browser does.
 
@@ -113,8 +115,9 @@ class _GridReader(HTMLParser):
             buf.append(data)
 
 
-def read_grid(html: str | None, grid_id: str | None) -> list[list[str]] | None:
-    """Rows of raw cell texts of the page's grid, or None when it has none."""
+def read_grid(html: str | None, grid_id: str | None, strip: bool = True
+              ) -> list[list[str]] | None:
+    """Rows of cell texts of the page's grid, or None when it has none."""
     if html is None or grid_id is None:
         return None
     reader = _GridReader(grid_id)
@@ -125,6 +128,8 @@ def read_grid(html: str | None, grid_id: str | None) -> list[list[str]] | None:
         pass
     if reader.rows is None:
         return None
+    if strip:
+        return [["".join(cell).strip() for cell in row] for row in reader.rows]
     return [["".join(cell) for cell in row] for row in reader.rows]
 
 
@@ -134,13 +139,13 @@ PASS_THROUGH = ["capture_id", "report", "region", "cut_off", "captured_at",
 GRID_ARROW_TYPE = pa.list_(pa.list_(pa.string()))
 
 
-def parse_arrow_batches(batches, pass_through=PASS_THROUGH):
+def parse_arrow_batches(batches, pass_through=PASS_THROUGH, strip=True):
     """mapInArrow body: add each page's raw grid, drop the html and grid_id columns."""
     names = list(pass_through)
     for batch in batches:
         htmls = batch.column("html").to_pylist()
         grid_ids = batch.column("grid_id").to_pylist()
-        grids = [read_grid(h, g) for h, g in zip(htmls, grid_ids)]
+        grids = [read_grid(h, g, strip) for h, g in zip(htmls, grid_ids)]
         cols = [batch.column(name) for name in names]
         cols.append(pa.array(grids, type=GRID_ARROW_TYPE))
         yield pa.RecordBatch.from_arrays(cols, names=names + ["grid"])

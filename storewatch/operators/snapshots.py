@@ -45,6 +45,58 @@ def latest_capture(captures: DataFrame, keys: list[str]) -> DataFrame:
                          .alias("capture_id")))
 
 
+def latest_page_rows(pages: DataFrame, keys: list[str], rows_col: str = "rows") -> DataFrame:
+    """Per key, the rows carried by its latest page, exploded.
+
+    `pages` has one row per capture with the keys, captured_at, capture_id and
+    an array of row structs. `max_by` keeps one page per key in each task's
+    partial aggregate, so the shuffle is bounded by keys x tasks x page size
+    and each page is read once. Keys whose latest page has no rows stay in
+    the result with a null row, so callers can tell "replaced by nothing".
+    """
+    latest = pages.groupBy(*keys).agg(
+        F.max_by(rows_col, F.struct("captured_at", "capture_id")).alias("_rows"))
+    return latest.select(*keys, F.explode_outer("_rows").alias("_row"))
+
+
+def replace_feed_from_pages(staging: DataFrame, pages: DataFrame) -> DataFrame:
+    """`replace_feed` for parsed pages carrying their valid rows in `rows`."""
+    latest = latest_page_rows(pages, ["region", "report"])
+    replaced_keys = latest.select("region", F.lower("report").alias("feed_key")).distinct()
+    kept = (staging.withColumn("feed_key", F.lower("feed"))
+                   .join(replaced_keys, ["region", "feed_key"], "left_anti")
+                   .select(*STAGING_COLS))
+    new = latest.where(F.col("_row").isNotNull()).select("region", "_row.*")
+    return kept.unionByName(new.select(*STAGING_COLS))
+
+
+def replace_all_from_pages(staging: DataFrame, pages: DataFrame) -> DataFrame:
+    """`replace_all` for parsed pages carrying their valid rows in `rows`."""
+    latest = latest_page_rows(pages, ["region"])
+    kept = staging.join(latest.select("region").distinct(), "region", "left_anti")
+    new = latest.where(F.col("_row").isNotNull()).select("region", "_row.*")
+    return kept.select(*STAGING_COLS).unionByName(new.select(*STAGING_COLS))
+
+
+def replace_day_from_pages(table: DataFrame, pages: DataFrame, columns: list[str]) -> DataFrame:
+    """`replace_day` for accepted pages carrying their rows in `rows`.
+
+    Row structs hold the cell columns; loaded_at and region come from the page.
+    """
+    keyed = pages.withColumn("load_date", F.to_date("captured_at"))
+    latest = keyed.groupBy("region", "load_date").agg(
+        F.max_by(F.struct("captured_at", "rows"), F.struct("captured_at", "capture_id"))
+        .alias("_page"))
+    kept = (table.withColumn("load_date", F.to_date("loaded_at"))
+                 .join(latest.select("region", "load_date"), ["region", "load_date"],
+                       "left_anti")
+                 .select(*columns))
+    new = (latest.select("region", F.col("_page.captured_at").alias("loaded_at"),
+                         F.explode("_page.rows").alias("_row"))
+                 .select("_row.*", "loaded_at", "region"))
+    return kept.unionByName(new.select(*columns))
+
+
 # -- staging -------------------------------------------------------------------
 
 def replace_feed(staging: DataFrame, valid_rows: DataFrame, grid_captures: DataFrame

@@ -67,7 +67,8 @@ def version_batch_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cell_text_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grid cells whose text changes when edge white space is stripped."""
-    return grid.changed_cells(Inputs(spark, base_dir).parsed())
+    inputs = Inputs(spark, base_dir)
+    return grid.changed_cells(grid.parse_captures(inputs.captures(), inputs.specs, raw_text=True))
 
 
 def capture_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,21 +76,16 @@ def capture_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return capture_stats.capture_dedup(Inputs(spark, base_dir).captures())
 
 
-def _events(inputs: Inputs, reports=None) -> DataFrame:
-    parsed = inputs.parsed(reports)
-    _, lag_bad = bind.split_rejected_rows(bind.bind_lag_rows(parsed))
-    verdicts = bind.version_batch_verdicts(parsed)
-    return events.error_events(parsed, lag_bad, verdicts, inputs.specs)
-
-
 def error_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failures, missing grids, rejected rows/pages and dialogs as event rows."""
-    return _events(Inputs(spark, base_dir))
+    inputs = Inputs(spark, base_dir)
+    return events.error_events(inputs.parsed(), inputs.specs).drop("reason")
 
 
 def alert_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chat alerts for the events routed to a message, with title and text."""
-    return events.alert_outbox(_events(Inputs(spark, base_dir)))
+    inputs = Inputs(spark, base_dir)
+    return events.alert_outbox(events.error_events(inputs.parsed(), inputs.specs))
 
 
 def capture_outcome_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,15 +95,12 @@ def capture_outcome_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reject_reason_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected lag rows per reason and rejected version pages, per report and day."""
-    parsed = Inputs(spark, base_dir).parsed()
-    _, bad = bind.split_rejected_rows(bind.bind_lag_rows(parsed))
-    rows = bad.select("report", F.to_date("captured_at").alias("day"),
-                      F.col("reject_reason").alias("reason"))
-    pages = (bind.version_batch_verdicts(parsed).where(~F.col("accepted"))
-             .select("report", F.to_date("captured_at").alias("day"),
-                     F.lit("rejected_batch").alias("reason")))
-    return rows.unionByName(pages).groupBy("report", "day", "reason") \
-               .agg(F.count(F.lit(1)).alias("rejects"))
+    inputs = Inputs(spark, base_dir)
+    evts = events.error_events(inputs.parsed(), inputs.specs)
+    rejects = evts.where(F.col("kind").isin("rejected_row", "rejected_batch")).select(
+        "report", F.to_date("logged_at").alias("day"),
+        F.coalesce("reason", "kind").alias("reason"))
+    return rejects.groupBy("report", "day", "reason").agg(F.count(F.lit(1)).alias("rejects"))
 
 
 def late_captures(spark: SparkSession, base_dir: str) -> DataFrame:

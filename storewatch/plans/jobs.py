@@ -1,8 +1,11 @@
 """The report jobs: pages in, final tables out (pure form).
 
-`transaction_lag`, `inventory_lag`, `pos_audit` and `kiosk_audit` compute the
-new state of their tables from the stored state and a batch of captures; the
-stored runner in `storewatch.plans.cycle` writes the same results to tables.
+Every job reads each page once. Per-capture facts (rows that can load,
+whether a version page is accepted, counts) are array expressions over the
+capture's own grid, so they need no join back to the capture; choosing the
+latest page per key is one `max_by` aggregation carrying that page's rows;
+failed polls are found from capture metadata without reading html. The
+streaming ingest in `storewatch.streaming` writes the same results to tables.
 """
 
 from __future__ import annotations
@@ -11,43 +14,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storewatch import schemas
-from storewatch.operators import bind, grid, snapshots
+from storewatch.operators import bind, snapshots
 from storewatch.plans.inputs import Inputs
-from storewatch.plans.maintenance import accepted_version_rows
+from storewatch.plans.maintenance import accepted_version_pages, lag_pages, version_pages
 
 
-def lag_history_update(history: DataFrame, parsed: DataFrame, rollback: bool) -> DataFrame:
+def captured_lag_rows(parsed: DataFrame) -> DataFrame:
+    """Every loadable row of every lag grid capture, with the capture's cut-off."""
+    return (lag_pages(parsed)
+            .select("capture_id", "report", "region", "cut_off", "captured_at",
+                    F.explode("rows").alias("_row"))
+            .select("capture_id", "report", "region", "cut_off", "captured_at", "_row.*"))
+
+
+def lag_history_update(history: DataFrame, parsed: DataFrame, voided: DataFrame | None
+                       ) -> DataFrame:
     """Stored history plus every valid row of every lag grid capture.
 
-    With `rollback`, cut-offs of failed transaction-lag polls are voided: stored
-    rows there are removed and no capture adds rows there.
+    When `voided` (region, cut_off) pairs are given, stored rows there are
+    removed and no capture adds rows there.
     """
-    valid = bind.valid_lag_rows(parsed)
-    added = snapshots.append_captured_rows(history, valid)
-    if not rollback:
+    added = snapshots.append_captured_rows(history, captured_lag_rows(parsed))
+    if voided is None:
         return added
-    voided = snapshots.voided_pairs(parsed)
     return snapshots.rollback_snapshot(added, voided)
 
 
 def transaction_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final lag history after the MTRAN and MSTRAN pages, failed cut-offs voided."""
     inputs = Inputs(spark, base_dir)
-    parsed = inputs.parsed(schemas.TRANSACTION_REPORTS)
-    return lag_history_update(inputs.table("lag_history"), parsed, rollback=True)
+    voided = snapshots.voided_pairs(inputs.captures(schemas.TRANSACTION_REPORTS))
+    return lag_history_update(inputs.table("lag_history"),
+                              inputs.parsed(schemas.TRANSACTION_REPORTS), voided)
 
 
 def inventory_lag_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final lag history after the STOCKOL pages (failures void nothing)."""
     inputs = Inputs(spark, base_dir)
-    parsed = inputs.parsed(["STOCKOL"])
-    return lag_history_update(inputs.table("lag_history"), parsed, rollback=False)
+    return lag_history_update(inputs.table("lag_history"), inputs.parsed(["STOCKOL"]), None)
 
 
 def version_table_update(table: DataFrame, parsed: DataFrame, report: str) -> DataFrame:
-    rows, accepted = accepted_version_rows(parsed, report)
     cols = snapshots.POS_COLS if report == "POS" else snapshots.KIOSK_COLS
-    return snapshots.replace_day(table, rows, accepted, cols)
+    return snapshots.replace_day_from_pages(table, accepted_version_pages(parsed, report), cols)
 
 
 def pos_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,82 +73,80 @@ def kiosk_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def outcome_ledger(parsed: DataFrame) -> DataFrame:
-    """One row per capture: outcome, data rows, valid and rejected rows.
+    """One row per capture: outcome, data rows, valid and rejected rows, accepted.
 
     Lag rows are judged one by one; a version page counts all its rows valid
     when accepted and all rejected otherwise. Counts are 0 unless outcome is
-    grid. Computed per capture from its own grid, without a shuffle.
+    grid. One projection over the parsed captures: no shuffle, no join.
     """
-    bound = bind.bind_lag_rows(parsed)
-    lag_counts = (bound.groupBy("capture_id")
-                       .agg(F.count(F.when(F.col("reject_reason").isNull(), 1))
-                            .cast("int").alias("lag_valid")))
-    verdicts = bind.version_batch_verdicts(parsed).select("capture_id", "accepted")
-    counts = grid.data_row_counts(parsed)
+    rows = bind.numbered_data_rows()
     is_grid = F.col("outcome") == "grid"
     is_lag = F.col("report").isin(*schemas.LAG_REPORTS)
-    data = F.when(is_grid, F.col("data_rows")).otherwise(0)
-    valid = (F.when(~is_grid, 0)
-              .when(is_lag, F.coalesce("lag_valid", F.lit(0)))
-              .when(F.coalesce("accepted", F.lit(False)), F.col("data_rows"))
-              .otherwise(0))
-    led = (parsed.select("capture_id", "report", "region", "captured_at", "outcome")
-                 .join(counts, "capture_id")
-                 .join(lag_counts, "capture_id", "left")
-                 .join(verdicts, "capture_id", "left"))
-    return led.select("capture_id", "report", "region", "captured_at", "outcome",
-                      data.cast("int").alias("data_rows"), valid.cast("int").alias("valid_rows"),
-                      (data - valid).cast("int").alias("rejected_rows"))
+    is_version = F.col("report").isin(*schemas.VERSION_REPORTS)
+    lag_ok = F.size(F.filter(rows, lambda s: bind.lag_reason_of(s["cells"],
+                                                                F.col("report")).isNull()))
+    version_bad = F.size(F.filter(rows, lambda s: ~bind.version_row_ok(s["cells"],
+                                                                      F.col("report"))))
+    accepted = F.when(is_grid & is_version, version_bad == 0)
+    data = F.when(is_grid, F.size(rows)).otherwise(0)
+    valid = (F.when(~is_grid, 0).when(is_lag, lag_ok)
+              .when(F.coalesce(accepted, F.lit(False)), data).otherwise(0))
+    return parsed.select("capture_id", "report", "region", "cut_off", "captured_at", "outcome",
+                         data.cast("int").alias("data_rows"),
+                         valid.cast("int").alias("valid_rows"),
+                         (data - valid).cast("int").alias("rejected_rows"),
+                         accepted.alias("accepted"))
 
 
 def monitoring_cycle_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcome ledger of a full cycle over all five reports."""
-    return outcome_ledger(Inputs(spark, base_dir).parsed())
+    return outcome_ledger(Inputs(spark, base_dir).parsed()).select(
+        "capture_id", "report", "region", "captured_at", "outcome", "data_rows", "valid_rows",
+        "rejected_rows")
 
 
 def legacy_two_feed_job(spark: SparkSession, base_dir: str, as_of: str = "2026-02-15 00:00:00",
                         days: int = 30) -> DataFrame:
     """Older variant: pages stamped with their load time, then 30-day expiry."""
     inputs = Inputs(spark, base_dir)
-    parsed = inputs.parsed(schemas.TRANSACTION_REPORTS)
-    valid = bind.valid_lag_rows(parsed).withColumn("cut_off", F.col("captured_at"))
-    added = snapshots.append_captured_rows(inputs.table("lag_history"), valid)
+    rows = captured_lag_rows(inputs.parsed(schemas.TRANSACTION_REPORTS)) \
+        .withColumn("cut_off", F.col("captured_at"))
+    added = snapshots.append_captured_rows(inputs.table("lag_history"), rows)
     return snapshots.expire_history(added, as_of, days)
 
 
 def legacy_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staging left by the older variant: the last grid page's rows per region."""
     inputs = Inputs(spark, base_dir)
-    parsed = inputs.parsed(schemas.TRANSACTION_REPORTS)
-    grids = parsed.where(F.col("outcome") == "grid")
-    return snapshots.replace_all(inputs.table("lag_staging"), bind.valid_lag_rows(parsed), grids)
+    return snapshots.replace_all_from_pages(
+        inputs.table("lag_staging"), lag_pages(inputs.parsed(schemas.TRANSACTION_REPORTS)))
 
 
-def rebuild_lag_history(parsed: DataFrame) -> DataFrame:
+def rebuild_lag_history(parsed: DataFrame, voided: DataFrame) -> DataFrame:
     """History from pages alone: valid rows of lag grid captures, voided cut-offs out."""
-    valid = bind.valid_lag_rows(parsed).select(*snapshots.HISTORY_COLS)
-    return snapshots.rollback_snapshot(valid, snapshots.voided_pairs(parsed))
+    rows = captured_lag_rows(parsed).select(*snapshots.HISTORY_COLS)
+    return snapshots.rollback_snapshot(rows, voided)
 
 
 def lag_history_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole lag history recomputed from captured lag pages (a backfill)."""
-    return rebuild_lag_history(Inputs(spark, base_dir).parsed(schemas.LAG_REPORTS))
+    inputs = Inputs(spark, base_dir)
+    voided = snapshots.voided_pairs(inputs.captures(schemas.TRANSACTION_REPORTS))
+    return rebuild_lag_history(inputs.parsed(schemas.LAG_REPORTS), voided)
 
 
 def rebuild_daily_exceptions(parsed: DataFrame) -> DataFrame:
     """Per device, region and day: rows of the latest accepted version page."""
-    verdicts = bind.version_batch_verdicts(parsed).where("accepted")
-    keyed = verdicts.select("capture_id", "report", "region", "captured_at",
-                            F.to_date("captured_at").alias("load_date"))
-    latest = snapshots.latest_capture(keyed, ["report", "region", "load_date"])
-    pos = bind.bind_version_rows(parsed, "POS")
-    kiosk = bind.bind_version_rows(parsed, "KIOSK")
-    cols = ["capture_id", "report", "region", "store_code", "program", "version", "status",
-            "loaded_at"]
-    rows = pos.select(*cols).unionByName(kiosk.select(*cols))
-    rows = rows.join(latest.select("capture_id", "load_date"), "capture_id")
-    return rows.select(snapshots.device_of().alias("device"), "region", "load_date",
-                       "store_code", "program", "version", "status", "loaded_at")
+    pages = version_pages(parsed).where("accepted")
+    latest = (pages.withColumn("load_date", F.to_date("captured_at"))
+                   .groupBy("report", "region", "load_date")
+                   .agg(F.max_by(F.struct("captured_at", "rows"),
+                                 F.struct("captured_at", "capture_id")).alias("_page")))
+    return (latest.select(snapshots.device_of().alias("device"), "region", "load_date",
+                          F.col("_page.captured_at").alias("loaded_at"),
+                          F.explode("_page.rows").alias("_row"))
+                  .select("device", "region", "load_date", "_row.store_code", "_row.program",
+                          "_row.version", "_row.status", "loaded_at"))
 
 
 def daily_exceptions_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:

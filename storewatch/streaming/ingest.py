@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storewatch import schemas
-from storewatch.operators import bind, events, filters, grid
-from storewatch.plans.jobs import outcome_ledger
+from storewatch.operators import events, filters, grid
+from storewatch.plans.jobs import captured_lag_rows, outcome_ledger
+from storewatch.plans.maintenance import accepted_version_pages
 from storewatch.sources.specs import ReportSpec
 from storewatch.streaming.store import MonitoringStore
 
@@ -30,25 +31,20 @@ def apply_batch(store: MonitoringStore, captures: DataFrame, batch_id: int,
     seen = store.read("ledger", before_batch=batch_id).select("capture_id")
     new = parsed.join(seen, "capture_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bound = bind.bind_lag_rows(new)
-        good, bad = bind.split_rejected_rows(bound)
-        store.write("lag_rows", good, batch_id)
-
-        verdicts = bind.version_batch_verdicts(new)
-        accepted = verdicts.where("accepted").select("capture_id")
+        store.write("lag_rows", captured_lag_rows(new), batch_id)
         for report, table in (("POS", "pos_rows"), ("KIOSK", "kiosk_rows")):
-            rows = bind.bind_version_rows(new, report).join(accepted, "capture_id", "left_semi")
+            rows = (accepted_version_pages(new, report)
+                    .select("capture_id", "region", F.col("captured_at").alias("loaded_at"),
+                            F.explode("rows").alias("_row"))
+                    .select("capture_id", "_row.*", "loaded_at", "region"))
             store.write(table, rows, batch_id)
 
-        evts = events.error_events(new, bad, verdicts, specs)
+        evts = events.error_events(new, specs)
         store.write("events", evts, batch_id)
         store.write("alerts", events.alert_outbox(evts), batch_id)
 
-        led = outcome_ledger(new).join(
-            verdicts.select("capture_id", "accepted"), "capture_id", "left")
-        with_cut = led.join(new.select("capture_id", "cut_off"), "capture_id")
         # The ledger is written last: it marks the batch's captures as done.
-        store.write("ledger", with_cut, batch_id)
+        store.write("ledger", outcome_ledger(new), batch_id)
     finally:
         new.unpersist()
 
