@@ -50,10 +50,15 @@ def apply_batch(store: MonitoringStore, captures: DataFrame, batch_id: int,
 
 
 def capture_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Captures as a stream of Parquet files landing in `source_dir`."""
+                   max_files_per_trigger: int | None = None, recursive: bool = False
+                   ) -> DataFrame:
+    """Captures as a stream of Parquet files landing in `source_dir`.
+
+    With `recursive`, files in sub-folders (one per delivery, say) count too.
+    """
     reader = (spark.readStream.schema(schemas.CAPTURES)
-                              .option("pathGlobFilter", glob))
+                              .option("pathGlobFilter", glob)
+                              .option("recursiveFileLookup", str(recursive).lower()))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)

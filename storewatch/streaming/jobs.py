@@ -11,21 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storewatch.plans.inputs import Inputs
 from storewatch.session import new_state_dir
+from storewatch.sources.tables import table_path
 from storewatch.streaming.ingest import capture_stream, start_ingest
 from storewatch.streaming.store import MonitoringStore
 
 BASE_TABLES = ("lag_history", "lag_staging", "pos_versions", "kiosk_versions", "check_markers")
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def ingest_folder(spark: SparkSession, base_dir: str, source_dir: str | None = None,
-                  glob: str = "captures.parquet", max_files_per_trigger: int | None = 1,
+                  glob: str = "*.parquet", max_files_per_trigger: int | None = 1,
                   state_dir: str | None = None) -> MonitoringStore:
-    """Stream the captures of a folder through the ingest until none are left."""
+    """Stream captures through the ingest until none are left; return the store.
+
+    Captures come from `source_dir` (a landing folder, sub-folders included)
+    or else from the folder's `captures.parquet`, a file or a folder of files.
+    The stored tables of `base_dir` are the starting state.
+    """
     inputs = Inputs(spark, base_dir)
+    recursive = source_dir is not None
+    if source_dir is None:
+        source_dir = table_path(base_dir, "captures")
+        if not _is_dir(spark, source_dir):
+            source_dir, glob = base_dir, "captures.parquet"
     root = state_dir or new_state_dir(spark, "ingest")
     store = MonitoringStore(spark, root + "/tables",
                             {name: inputs.table(name) for name in BASE_TABLES})
-    stream = capture_stream(spark, source_dir or base_dir, glob, max_files_per_trigger)
+    stream = capture_stream(spark, source_dir, glob, max_files_per_trigger, recursive)
     query = start_ingest(spark, stream, store, inputs.specs, root + "/checkpoint")
     query.awaitTermination()
     return store
