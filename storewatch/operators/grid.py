@@ -57,7 +57,7 @@ def parse_captures(captures: DataFrame, specs: dict[str, ReportSpec], raw_text:
     with the report's grid id); empty_grid (grid without any row); grid.
     Pages of failed captures are not parsed.
     """
-    src = captures.select(
+    src = spread_pages(captures).select(
         *[F.col(c) for c in htmlgrid.PASS_THROUGH if c != "html_chars"],
         F.length("html").cast("int").alias("html_chars"),
         F.when(F.col("error").isNull(), F.col("html")).alias("html"),
@@ -77,6 +77,21 @@ def parse_captures(captures: DataFrame, specs: dict[str, ReportSpec], raw_text:
     return parsed.withColumn("outcome", outcome)
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Give page parsing at least one task per core.
+
+    A large scan already has many splits and is left alone, so no page bytes
+    are shuffled. A small input (a single file or row group, a micro-batch)
+    would otherwise be parsed by one Python worker; it is hash-partitioned on
+    capture_id over the session's default parallelism first.
+    """
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= target:
+        return pages
+    key = "capture_id" if "capture_id" in pages.columns else pages.columns[0]
+    return pages.repartition(target, key)
+
+
 def read_grids(pages: DataFrame, html_col: str = "html", grid_id_col: str = "grid_id"
                ) -> DataFrame:
     """Add the raw `grid` of any table of pages; other columns pass through.
@@ -84,7 +99,7 @@ def read_grids(pages: DataFrame, html_col: str = "html", grid_id_col: str = "gri
     The html and grid id columns are dropped from the output.
     """
     keep = [f for f in pages.schema.fields if f.name not in (html_col, grid_id_col)]
-    src = pages.select(*[f.name for f in keep], F.col(html_col).alias("html"),
+    src = spread_pages(pages).select(*[f.name for f in keep], F.col(html_col).alias("html"),
                        F.col(grid_id_col).alias("grid_id"))
     schema = T.StructType(keep + [T.StructField("grid", PARSED_SCHEMA["grid"].dataType)])
     names = [f.name for f in keep]

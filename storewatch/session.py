@@ -9,6 +9,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings the jobs are tuned for. Pages are up to ~60 KB, so Arrow batches
+# into the page reader are capped at 1000 rows (~60 MB) per batch.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(builder):
+    """Apply `RECOMMENDED_CONF` to a SparkSession builder."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder (`spark.checkpoint.dir`).
 

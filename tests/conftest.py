@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from storewatch.session import configure
+
 
 def data_root() -> str:
     """Folder holding the sf0.001, sf0.01, sf0.1 and odd table folders."""
@@ -13,7 +15,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="storewatch-test-checkpoints-")
-    session = (SparkSession.builder.master("local[4]")
+    session = (configure(SparkSession.builder).master("local[4]")
                .appName("storewatch-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
