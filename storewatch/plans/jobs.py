@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from storewatch import schemas
 from storewatch.operators import bind, snapshots
 from storewatch.plans.inputs import Inputs
+from storewatch.sources import tables
 from storewatch.plans.maintenance import accepted_version_pages, lag_pages, version_pages
 
 
@@ -128,11 +129,20 @@ def rebuild_lag_history(parsed: DataFrame, voided: DataFrame) -> DataFrame:
     return snapshots.rollback_snapshot(rows, voided)
 
 
-def lag_history_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The whole lag history recomputed from captured lag pages (a backfill)."""
+def lag_history_rebuild(spark: SparkSession, base_dir: str, target: str | None = None
+                        ) -> DataFrame:
+    """The whole lag history recomputed from captured lag pages (a backfill).
+
+    With `target`, the result is written there partitioned by cut-off day,
+    replacing any earlier rebuild, and read back.
+    """
     inputs = Inputs(spark, base_dir)
     voided = snapshots.voided_pairs(inputs.captures(schemas.TRANSACTION_REPORTS))
-    return rebuild_lag_history(inputs.parsed(schemas.LAG_REPORTS), voided)
+    rebuilt = rebuild_lag_history(inputs.parsed(schemas.LAG_REPORTS), voided)
+    if target is None:
+        return rebuilt
+    tables.write_lag_history(rebuilt, target, replace_all=True)
+    return tables.read_lag_history(spark, target)
 
 
 def rebuild_daily_exceptions(parsed: DataFrame) -> DataFrame:

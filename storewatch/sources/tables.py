@@ -84,3 +84,41 @@ def overwrite_partitions(df: DataFrame, target: str, partition_by, fmt: str = "p
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .save(target))
+
+
+def write_lag_history(history: DataFrame, target: str, replace_all: bool = True) -> None:
+    """Store lag history partitioned by the calendar day of its cut-off.
+
+    With `replace_all` (a backfill) the whole table is replaced; otherwise
+    only the days present in `history` are (an incremental load). Either way
+    a rerun leaves the same files instead of appending twice.
+    """
+    from pyspark.sql import functions as F
+    cols = [f.name for f in schemas.LAG_HISTORY.fields]
+    out = history.select(*cols, F.to_date("cut_off").alias("cut_off_day"))
+    if replace_all:
+        out.write.mode("overwrite").partitionBy("cut_off_day").parquet(target)
+    else:
+        overwrite_partitions(out, target, ["cut_off_day"])
+
+
+def read_lag_history(spark: SparkSession, target: str, where=None) -> DataFrame:
+    """Read history written by `write_lag_history`; filters on cut_off_day prune days."""
+    from pyspark.sql import types as T
+    schema = T.StructType(list(schemas.LAG_HISTORY.fields)
+                          + [T.StructField("cut_off_day", T.DateType())])
+    df = spark.read.schema(schema).parquet(target)
+    if where is not None:
+        df = df.where(where)
+    return df.select(*[f.name for f in schemas.LAG_HISTORY.fields])
+
+
+def write_daily_versions(rows: DataFrame, target: str, columns, replace_all: bool = False
+                         ) -> None:
+    """Store a daily version table partitioned by load date (days present are replaced)."""
+    from pyspark.sql import functions as F
+    out = rows.select(*columns, F.to_date("loaded_at").alias("load_date"))
+    if replace_all:
+        out.write.mode("overwrite").partitionBy("load_date").parquet(target)
+    else:
+        overwrite_partitions(out, target, ["load_date"])
