@@ -78,3 +78,18 @@ def stream_hourly_feed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def capture_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final lag staging after ingesting the capture stream."""
     return ingest_folder(spark, base_dir).lag_staging()
+
+
+def run_monitoring_cycle(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                         window: tuple[str, str] | None = None) -> MonitoringStore:
+    """Apply all captures of a folder as one batch (one full cycle) to a new store.
+
+    `window` = ("07:00", "17:00") keeps only captures taken inside the daily
+    collection window. Expiry is applied when reading: `store.lag_history(as_of)`.
+    """
+    from storewatch.streaming.ingest import run_cycle
+    inputs = Inputs(spark, base_dir)
+    root = state_dir or new_state_dir(spark, "cycle")
+    store = MonitoringStore(spark, root + "/tables",
+                            {name: inputs.table(name) for name in BASE_TABLES})
+    return run_cycle(store, inputs.captures(), inputs.specs, window=window)

@@ -102,13 +102,17 @@ class MonitoringStore:
     def ledger(self) -> DataFrame:
         return self.read("ledger").drop("batch_id")
 
-    def lag_history(self) -> DataFrame:
+    def lag_history(self, expire_as_of=None, days: int = 30) -> DataFrame:
+        """Final history; with `expire_as_of`, rows older than `days` before it drop out."""
         led = self.ledger()
         voided = (led.where(F.col("report").isin(*schemas.TRANSACTION_REPORTS)
                             & (F.col("outcome") == "failed") & F.col("cut_off").isNotNull())
                      .select("region", "cut_off").distinct())
         added = snapshots.append_captured_rows(self.base["lag_history"], self.read("lag_rows"))
-        return snapshots.rollback_snapshot(added, voided)
+        final = snapshots.rollback_snapshot(added, voided)
+        if expire_as_of is not None:
+            final = snapshots.expire_history(final, expire_as_of, days)
+        return final
 
     def lag_staging(self) -> DataFrame:
         grids = self.ledger().where(F.col("report").isin(*schemas.LAG_REPORTS)

@@ -62,3 +62,16 @@ def test_stream_on_real_tables_equals_batch(spark, sf001):
     grids = (extraction.capture_outcomes(spark, sf001)
              .where("outcome = 'grid' and report in ('MTRAN', 'MSTRAN', 'STOCKOL')").count())
     assert counts.agg(F.sum("captures")).first()[0] == grids
+
+
+def test_batch_cycle_with_window_and_expiry(spark, folder):
+    from storewatch.operators import filters, snapshots
+    from storewatch.streaming.jobs import run_monitoring_cycle
+    store = run_monitoring_cycle(spark, folder, window=("07:00", "10:00"))
+    kept = filters.in_collection_window(
+        extraction.capture_outcomes(spark, folder), "captured_at", "07:00", "10:00")
+    assert bag(store.ledger().select(*kept.columns)) == bag(kept)
+    full = store.lag_history()
+    expired = store.lag_history(expire_as_of="2026-03-03 12:00:00", days=30)
+    assert bag(expired) == bag(snapshots.expire_history(full, "2026-03-03 12:00:00", 30))
+    assert expired.count() < full.count()
