@@ -27,8 +27,9 @@ def apply_batch(store: MonitoringStore, captures: DataFrame, batch_id: int,
     """Parse one batch of captures once and write its partitions of every table."""
     if window is not None:
         captures = filters.in_collection_window(captures, "captured_at", *window)
+    days = [r[0] for r in captures.select(F.to_date("captured_at")).distinct().collect()]
     parsed = grid.parse_captures(captures, specs)
-    seen = store.read("ledger", before_batch=batch_id).select("capture_id")
+    seen = store.seen_captures(days, before_batch=batch_id)
     new = parsed.join(seen, "capture_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         store.write("lag_rows", captured_lag_rows(new), batch_id)

@@ -82,11 +82,25 @@ class MonitoringStore:
         return _join(self.root, table, f"batch_id={batch_id}")
 
     def write(self, table: str, df: DataFrame, batch_id: int) -> None:
+        """Write one batch's rows; a rerun of the same batch id replaces them."""
         cols = [f.name for f in TABLES[table].fields]
-        df.select(*cols).write.mode("overwrite").parquet(self.path(table, batch_id))
+        out = df.select(*cols)
+        writer = out.write.mode("overwrite")
+        if table == "ledger":
+            # Inside a batch the ledger is split by capture day, so the replay
+            # check of a later batch reads only the days that batch holds.
+            out = out.withColumn("capture_day", F.to_date("captured_at"))
+            writer = out.write.mode("overwrite").partitionBy("capture_day")
+        writer.parquet(self.path(table, batch_id))
+
+    def seen_captures(self, days: list, before_batch: int) -> DataFrame:
+        """capture_id of ledger rows of earlier batches captured on the given days."""
+        led = self.read("ledger", before_batch=before_batch)
+        return led.where(F.col("capture_day").isin(days)).select("capture_id")
 
     def read(self, table: str, before_batch: int | None = None) -> DataFrame:
-        schema = T.StructType(list(TABLES[table].fields)
+        extra = [T.StructField("capture_day", T.DateType())] if table == "ledger" else []
+        schema = T.StructType(list(TABLES[table].fields) + extra
                               + [T.StructField("batch_id", T.LongType())])
         jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
         fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
@@ -100,7 +114,7 @@ class MonitoringStore:
     # -- final tables, read through the ledger ---------------------------------
 
     def ledger(self) -> DataFrame:
-        return self.read("ledger").drop("batch_id")
+        return self.read("ledger").drop("batch_id", "capture_day")
 
     def lag_history(self, expire_as_of=None, days: int = 30) -> DataFrame:
         """Final history; with `expire_as_of`, rows older than `days` before it drop out."""
