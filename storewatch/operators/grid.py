@@ -57,7 +57,12 @@ def parse_captures(captures: DataFrame, specs: dict[str, ReportSpec], raw_text:
     with the report's grid id); empty_grid (grid without any row); grid.
     Pages of failed captures are not parsed.
     """
-    src = spread_pages(captures).select(
+    small = needs_spread(captures)
+    if small:
+        # Already shuffled on capture_id to spread the parse: drop replayed
+        # copies on that partitioning (no second shuffle) before parsing.
+        captures = spread_pages(captures).dropDuplicates(["capture_id"])
+    src = captures.select(
         *[F.col(c) for c in htmlgrid.PASS_THROUGH if c != "html_chars"],
         F.length("html").cast("int").alias("html_chars"),
         F.when(F.col("error").isNull(), F.col("html")).alias("html"),
@@ -65,7 +70,8 @@ def parse_captures(captures: DataFrame, specs: dict[str, ReportSpec], raw_text:
     )
     reader = partial(htmlgrid.parse_arrow_batches, strip=not raw_text)
     parsed = src.mapInArrow(reader, PARSED_SCHEMA)
-    parsed = parsed.dropDuplicates(["capture_id"])
+    if not small:
+        parsed = parsed.dropDuplicates(["capture_id"])
     dialog_clears = F.coalesce(spec_lookup(specs, "dialog_all_clear"), F.lit(False))
     outcome = (
         F.when(F.col("error").isNotNull(), "failed")
@@ -77,6 +83,12 @@ def parse_captures(captures: DataFrame, specs: dict[str, ReportSpec], raw_text:
     return parsed.withColumn("outcome", outcome)
 
 
+def needs_spread(pages: DataFrame) -> bool:
+    """True when the input has fewer partitions than the session has cores."""
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.rdd.getNumPartitions() < target
+
+
 def spread_pages(pages: DataFrame) -> DataFrame:
     """Give page parsing at least one task per core.
 
@@ -85,9 +97,9 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     would otherwise be parsed by one Python worker; it is hash-partitioned on
     capture_id over the session's default parallelism first.
     """
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= target:
+    if not needs_spread(pages):
         return pages
+    target = pages.sparkSession.sparkContext.defaultParallelism
     key = "capture_id" if "capture_id" in pages.columns else pages.columns[0]
     return pages.repartition(target, key)
 
