@@ -90,6 +90,8 @@ class MonitoringStore:
             # Inside a batch the ledger is split by capture day, so the replay
             # check of a later batch reads only the days that batch holds.
             out = out.withColumn("capture_day", F.to_date("captured_at"))
+            # One file per day: ledger rows are small, so this shuffle is cheap.
+            out = out.repartition("capture_day")
             writer = out.write.mode("overwrite").partitionBy("capture_day")
         writer.parquet(self.path(table, batch_id))
 
