@@ -161,3 +161,23 @@ class MonitoringStore:
         return (grids.groupBy("report", F.date_trunc("hour", "cut_off").cast("timestamp_ntz").alias("window_start"))
                      .agg(F.countDistinct("capture_id").alias("captures"),
                           F.sum("valid_rows").cast("long").alias("valid_rows")))
+
+    def export(self, target_dir: str) -> None:
+        """Write the final monitoring tables for downstream readers.
+
+        History is partitioned by cut-off day and the daily tables by load
+        date; each table is replaced whole, so an export can be rerun.
+        """
+        from storewatch.sources import tables
+        tables.write_lag_history(self.lag_history(), _join(target_dir, "lag_history.parquet"))
+        tables.write_daily_versions(self.pos_versions(), _join(target_dir, "pos_versions.parquet"),
+                                    snapshots.POS_COLS, replace_all=True)
+        tables.write_daily_versions(self.kiosk_versions(),
+                                    _join(target_dir, "kiosk_versions.parquet"),
+                                    snapshots.KIOSK_COLS, replace_all=True)
+        for name, df in (("lag_staging", self.lag_staging()),
+                         ("check_markers", self.check_markers()),
+                         ("capture_outcomes", self.ledger()),
+                         ("error_events", self.error_events()),
+                         ("alert_outbox", self.alert_outbox())):
+            df.write.mode("overwrite").parquet(_join(target_dir, f"{name}.parquet"))

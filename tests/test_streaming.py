@@ -54,8 +54,20 @@ def test_stream_with_restart_and_replay_equals_batch(spark, folder, tmp_path_fac
     assert bag(store.error_events().drop("reason")) == bag(extraction.error_events(spark, folder))
 
 
-def test_stream_on_real_tables_equals_batch(spark, sf001):
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_stream_on_real_tables_equals_batch(spark, name, tmp_path):
+    import os
+    from tests.conftest import data_root
+    sf001 = os.path.join(data_root(), name)
     store = ingest_folder(spark, sf001)
+    store.export(str(tmp_path / "export"))
+    exported = spark.read.parquet(str(tmp_path / "export" / "lag_staging.parquet"))
+    assert bag(exported) == bag(store.lag_staging())
+    assert bag(store.lag_history()) == bag(jobs.lag_history_update(
+        jobs.Inputs(spark, sf001).table("lag_history"), jobs.Inputs(spark, sf001).parsed(),
+        jobs.snapshots.voided_pairs(jobs.Inputs(spark, sf001).captures())))
+    assert bag(store.kiosk_versions()) == bag(jobs.kiosk_audit_job(spark, sf001))
+    assert bag(store.check_markers()) == bag(maintenance.all_clear_markers(spark, sf001))
     assert bag(store.pos_versions()) == bag(jobs.pos_audit_job(spark, sf001))
     assert bag(store.lag_staging()) == bag(maintenance.feed_staging_replace(spark, sf001))
     counts = store.hourly_feed_counts()
