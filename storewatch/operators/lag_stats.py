@@ -156,6 +156,35 @@ def lag_episodes(history: DataFrame) -> DataFrame:
                 .drop("run"))
 
 
+def feed_recovery_time(history: DataFrame) -> DataFrame:
+    """How long lagging store-warehouse pairs take to drop off a feed's report.
+
+    An episode (see `lag_episodes`) has recovered when its region-feed has a
+    later snapshot; it recovered at that next snapshot. Recovery time is from
+    the episode's first snapshot to that next one, in minutes. Episodes still
+    open at the last snapshot are left out. One row per (region, feed, day of
+    recovery) with the number of recovered episodes and min, mean and max
+    recovery minutes.
+    """
+    norm = normalised(history)
+    seq = snapshot_sequence(norm)
+    pairs = (norm.select("region", "feed", "store_code", "warehouse_code", "cut_off")
+                 .distinct().join(seq, ["region", "feed", "cut_off"]))
+    w = Window.partitionBy("region", "feed", "store_code", "warehouse_code").orderBy("seq")
+    runs = (pairs.withColumn("run", F.col("seq") - F.row_number().over(w))
+                 .groupBy("region", "feed", "store_code", "warehouse_code", "run")
+                 .agg(F.min("cut_off").alias("started"), F.max("seq").alias("end_seq")))
+    after = seq.select("region", "feed", (F.col("seq") - 1).alias("end_seq"),
+                       F.col("cut_off").alias("recovered_at"))
+    done = runs.join(after, ["region", "feed", "end_seq"])
+    minutes = F.timestamp_diff("SECOND", F.col("started"), F.col("recovered_at")) / 60.0
+    return (done.groupBy("region", "feed", F.to_date("recovered_at").alias("day"))
+                .agg(F.count(F.lit(1)).alias("recovered_episodes"),
+                     F.min(minutes).alias("min_minutes"),
+                     F.avg(minutes).alias("avg_minutes"),
+                     F.max(minutes).alias("max_minutes")))
+
+
 def lag_transitions(history: DataFrame) -> DataFrame:
     """Stores that started or stopped lagging between consecutive snapshots."""
     norm = normalised(history)

@@ -48,6 +48,11 @@ def cutoff_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return lag_stats.cutoff_completeness(_history(spark, base_dir))
 
 
+def feed_recovery_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recovered lag episodes and their recovery minutes per region, feed and day."""
+    return lag_stats.feed_recovery_time(_history(spark, base_dir))
+
+
 def lag_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stores that started or stopped lagging between consecutive snapshots."""
     return lag_stats.lag_transitions(_history(spark, base_dir))
