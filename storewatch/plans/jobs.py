@@ -73,7 +73,7 @@ def kiosk_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
                                 "KIOSK")
 
 
-def outcome_ledger(parsed: DataFrame) -> DataFrame:
+def outcome_ledger(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per capture: outcome, data rows, valid and rejected rows, accepted.
 
     Lag rows are judged one by one; a version page counts all its rows valid
@@ -96,7 +96,7 @@ def outcome_ledger(parsed: DataFrame) -> DataFrame:
                          data.cast("int").alias("data_rows"),
                          valid.cast("int").alias("valid_rows"),
                          (data - valid).cast("int").alias("rejected_rows"),
-                         accepted.alias("accepted"))
+                         accepted.alias("accepted"), *keep)
 
 
 def monitoring_cycle_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -162,3 +162,39 @@ def rebuild_daily_exceptions(parsed: DataFrame) -> DataFrame:
 def daily_exceptions_rebuild(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily POS and kiosk exceptions for every day, from captured pages alone."""
     return rebuild_daily_exceptions(Inputs(spark, base_dir).parsed(schemas.VERSION_REPORTS))
+
+
+def region_health(parsed: DataFrame) -> DataFrame:
+    """Portal overview per region and day of capture, from one pass over the pages.
+
+    Per capture, the distinct stores of its loadable lag rows are exploded
+    (one row per capture when there are none); capture-level counts are taken
+    from the first of those rows only, so nothing is counted twice.
+    """
+    lag_grid = (F.col("outcome") == "grid") & F.col("report").isin(*schemas.LAG_REPORTS)
+    stores = F.when(lag_grid, F.array_distinct(
+        F.transform(bind.valid_lag_row_array(), lambda r: r["store_code"])))
+    led = outcome_ledger(parsed.withColumn("stores", stores), keep=("stores",))
+    rows = led.select("*", F.posexplode_outer("stores").alias("pos", "store"))
+    first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    outcome = F.col("outcome")
+
+    def count_if(cond):
+        return F.count(F.when(first & cond, 1))
+    is_lag = F.col("report").isin(*schemas.LAG_REPORTS)
+    return (rows.groupBy("region", F.to_date("captured_at").alias("day"))
+                .agg(count_if(F.lit(True)).alias("polls"),
+                     count_if(outcome == "failed").alias("failed"),
+                     count_if(outcome == "missing_grid").alias("missing_grid"),
+                     count_if(outcome == "empty_grid").alias("empty_grid"),
+                     count_if(outcome == "all_clear").alias("all_clear"),
+                     count_if(outcome == "grid").alias("grid_pages"),
+                     F.coalesce(F.sum(F.when(first & is_lag, F.col("rejected_rows"))),
+                                F.lit(0)).cast("long").alias("rejected_lag_rows"),
+                     count_if(F.col("accepted") == F.lit(False)).alias("rejected_version_pages"),
+                     F.countDistinct("store").alias("lagging_stores")))
+
+
+def region_health_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Polls, outcomes, rejects and lagging stores per region and day."""
+    return region_health(Inputs(spark, base_dir).parsed())

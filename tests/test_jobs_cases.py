@@ -159,3 +159,14 @@ def test_snapshot_promote_is_idempotent(spark, folder):
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()),
                                                                  key=str)
     assert once.count() == len(cases.HISTORY) + 2
+
+
+def test_region_health_scorecard(spark, folder):
+    got = {r["day"]: r for r in jobs.region_health_scorecard(spark, folder).collect()}
+    d2 = got[dt.date(2026, 2, 2)]
+    assert (d2["polls"], d2["failed"], d2["missing_grid"], d2["empty_grid"]) == (14, 1, 2, 1)
+    assert (d2["grid_pages"], d2["rejected_lag_rows"], d2["rejected_version_pages"]) == (10, 4, 2)
+    # Loadable lag rows that day: T001, T006, T007 (capture 1), T010, T002.
+    assert d2["lagging_stores"] == 5
+    d3 = got[dt.date(2026, 2, 3)]
+    assert (d3["polls"], d3["all_clear"], d3["lagging_stores"]) == (2, 2, 0)
