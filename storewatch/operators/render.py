@@ -64,26 +64,38 @@ def render_lag_pages(history: DataFrame, specs: dict[str, ReportSpec]) -> DataFr
 
 
 def grid_page_roundtrip(history: DataFrame, specs: dict[str, ReportSpec]) -> DataFrame:
-    """Per snapshot: rows rendered, rows read back, rows lost or added, cells changed."""
+    """Per snapshot: rows rendered, rows read back, rows lost or added, cells changed.
+
+    The expected rows travel with each page through the reader, so every page
+    is checked in place by position (no explode, no join back).
+    """
     pages = render_lag_pages(history, specs)
-    read = read_grids(pages.drop("expected"))
-    got = (read.select("region", "feed", "cut_off", F.posexplode("grid").alias("pos", "raw"))
-               .where(F.size("raw") > 0)
-               .select("region", "feed", "cut_off", (F.col("pos") + 1).alias("row_no"),
-                       clean_cells("raw").alias("got")))
-    want = (pages.select("region", "feed", "cut_off",
-                         F.posexplode("expected").alias("pos", "cells"))
-                 .select("region", "feed", "cut_off", (F.col("pos") + 2).alias("row_no"),
-                         clean_cells("cells").alias("want")))
-    both = want.join(got, ["region", "feed", "cut_off", "row_no"], "full_outer")
-    changed = F.when(F.col("want").isNotNull() & F.col("got").isNotNull(), F.aggregate(
-        F.sequence(F.lit(0), F.greatest(F.size("want"), F.size("got")) - 1),
-        F.lit(0), lambda acc, i: acc + F.when(
-            F.get("want", i).eqNullSafe(F.get("got", i)), 0).otherwise(1)))
-    out = (both.groupBy("region", "feed", "cut_off")
-               .agg(F.count("want").alias("rows"), F.count("got").alias("rows_read"),
-                    F.count(F.when(F.col("got").isNull(), 1)).alias("rows_lost"),
-                    F.count(F.when(F.col("want").isNull(), 1)).alias("rows_added"),
-                    F.coalesce(F.sum(changed), F.lit(0)).alias("cells_changed")))
+    read = read_grids(pages).select(
+        "region", "feed", "cut_off",
+        clean_cells_2d(F.col("expected")).alias("want"),
+        F.filter("grid", lambda r: F.size(r) > 0).alias("got"))
+    want, got = F.col("want"), F.col("got")
+    n_want, n_got = F.size(want), F.size(got)
+    last = F.greatest(n_want, n_got) - 1
+
+    def row_changes(i):
+        w, g = F.get(want, i), F.get(got, i)
+        width = F.greatest(F.size(w), F.size(g))
+        return F.when(w.isNull() | g.isNull(), 0).otherwise(F.aggregate(
+            F.sequence(F.lit(0), width - 1), F.lit(0),
+            lambda acc, j: acc + F.when(F.get(w, j).eqNullSafe(F.get(g, j)), 0).otherwise(1)))
+    changed = F.when(last < 0, 0).otherwise(F.aggregate(
+        F.sequence(F.lit(0), last), F.lit(0), lambda acc, i: acc + row_changes(i)))
+    out = read.select(
+        "region", "feed", "cut_off",
+        n_want.cast("long").alias("rows"), n_got.cast("long").alias("rows_read"),
+        F.greatest(n_want - n_got, F.lit(0)).cast("long").alias("rows_lost"),
+        F.greatest(n_got - n_want, F.lit(0)).cast("long").alias("rows_added"),
+        changed.cast("long").alias("cells_changed"))
     return out.withColumn("ok", (F.col("rows_lost") == 0) & (F.col("rows_added") == 0)
                           & (F.col("cells_changed") == 0))
+
+
+def clean_cells_2d(c: Column) -> Column:
+    """`clean_cells` applied to every row of an array of rows."""
+    return F.transform(c, lambda r: clean_cells(r))
