@@ -107,8 +107,10 @@ def daily_version_replace(spark: SparkSession, base_dir: str, day: str = "2026-0
                           ) -> DataFrame:
     """One day's POS rows replaced by that day's latest accepted POS page, per region."""
     inputs = Inputs(spark, base_dir)
+    start = F.lit(day).cast("date").cast("timestamp_ntz")
     caps = inputs.captures(["POS"]).where(
-        F.to_date("captured_at") == F.lit(day).cast("date"))
+        (F.col("captured_at") >= start) & (F.col("captured_at") < F.date_add(start, 1)
+                                           .cast("timestamp_ntz")))
     pages = accepted_version_pages(grid.parse_captures(caps, inputs.specs), "POS")
     return snapshots.replace_day_from_pages(inputs.table("pos_versions"), pages,
                                             snapshots.POS_COLS)

@@ -170,3 +170,13 @@ def test_region_health_scorecard(spark, folder):
     assert d2["lagging_stores"] == 5
     d3 = got[dt.date(2026, 2, 3)]
     assert (d3["polls"], d3["all_clear"], d3["lagging_stores"]) == (2, 2, 0)
+
+
+def test_daily_version_replace_one_day(spark, folder):
+    got = rows(maintenance.daily_version_replace(spark, folder, day="2026-02-02"),
+               "store_code", "loaded_at")
+    assert got == [("T001", T(2026, 2, 2, 10)), ("T002", T(2026, 2, 2, 10)),
+                   ("T301", T(2026, 2, 1, 7))]
+    untouched = rows(maintenance.daily_version_replace(spark, folder, day="2026-02-01"),
+                     "store_code", "loaded_at")
+    assert untouched == [("T300", T(2026, 2, 2, 7)), ("T301", T(2026, 2, 1, 7))]
