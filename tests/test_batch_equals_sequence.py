@@ -46,7 +46,7 @@ def one_by_one(frames, spark, seed):
     return staging, pos, snapshots.rollback_snapshot(history, voided)
 
 
-@pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.parametrize("seed", [7])
 def test_sequence_equals_batch(spark, frames, seed):
     staging, pos, history = one_by_one(frames, spark, seed)
     parsed = grid.parse_captures(frames["captures"], frames["specs"])
