@@ -131,6 +131,9 @@ _TOKEN = re.compile(
     r"|([^<]+)",                                             # 6 text
     re.S)
 _ATTR = re.compile(r"""([^\s=/>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+# Attribute lists whose quotes all open or close a quoted value.
+_STRICT_ATTRS = re.compile(
+    r"""(?:\s+[^\s/>"'=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>"'`=]+))?)*\s*/?""")
 _RAW_TEXT = re.compile(
     r"<(script|style|textarea|title|xmp|iframe|noembed|noframes|noscript|plaintext)\b",
     re.I)
@@ -168,11 +171,39 @@ def _check_raw_text(html: str) -> None:
             raise _Unsupported()
 
 
+# A whole grid row in its simplest form: <td>/<th> cells holding only text and
+# inline tags, attribute values without '<', '>' or quotes inside them. Such a
+# row is read in one match; any other row goes through the token path.
+_ATTRS = r"""(?:\s+[^\s>"'/=<]+(?:\s*=\s*(?:"[^"<>]*"|'[^'<>]*'|[^\s>"'/=<`]+))?)*\s*"""
+_INLINE = r"(?:/?(?:b|i|u|em|strong|span|font|small|big)" + _ATTRS + r"|br" + _ATTRS + r"/?)"
+_CELL = (r"<t(?P<kind>[dh])" + _ATTRS + r">(?P<text>[^<]*(?:<" + _INLINE + r">[^<]*)*)"
+         r"</t(?P=kind)>")
+_SIMPLE_ROW = re.compile(r"<tr" + _ATTRS + r">(?P<cells>(?:\s*" + _CELL + r")*)\s*</tr>")
+_SIMPLE_CELL = re.compile(r"\s*" + _CELL)
+_INLINE_TAG = re.compile(r"<" + _INLINE + r">")
+
+
+def _cell_text(content: str) -> str:
+    if "<" not in content:
+        return unescape(content) if "&" in content else content
+    return "".join(unescape(piece) for piece in _INLINE_TAG.split(content))
+
+
 def _fast_feed(reader: _GridReader, html: str) -> None:
     _check_raw_text(html)
-    pos = 0
-    for m in _TOKEN.finditer(html):
-        if m.start() != pos:
+    pos, end = 0, len(html)
+    token, simple_row = _TOKEN.match, _SIMPLE_ROW.match
+    while pos < end:
+        if reader.rows is not None and len(reader.stack) == 1:
+            row = simple_row(html, pos)
+            if row is not None:
+                reader.rows.append([[_cell_text(c.group("text"))]
+                                    for c in _SIMPLE_CELL.finditer(row.group("cells"))
+                                    if c.group("kind") == "d"])
+                pos = row.end()
+                continue
+        m = token(html, pos)
+        if m is None:
             raise _Unsupported()
         pos = m.end()
         text = m.group(6)
@@ -185,6 +216,8 @@ def _fast_feed(reader: _GridReader, html: str) -> None:
             continue
         name = name.lower()
         rest = m.group(5)
+        if ("'" in rest or '"' in rest) and _STRICT_ATTRS.fullmatch(rest) is None:
+            raise _Unsupported()
         if m.group(3):
             reader.handle_endtag(name)
             continue
@@ -192,8 +225,6 @@ def _fast_feed(reader: _GridReader, html: str) -> None:
         reader.handle_starttag(name, attrs)
         if rest.endswith("/") and name in ("td", "th", "tr", "table"):
             reader.handle_endtag(name)
-    if pos != len(html):
-        raise _Unsupported()
 
 
 def read_grid(html: str | None, grid_id: str | None, strip: bool = True,

@@ -35,6 +35,12 @@ PIECES = [
     "<style>td{}</style>", "<title>T</title>", "<td class=\"a>b\">", "<td class='q'>",
     "<td a=b'c>", '<input value="<table id=\'G\'>">', "</ td>", "</tr >", "\n", "\t",
     '<td title="x&amp;y">', "<p>", "</p>", "<", "<a href=x>", "</a>", "<x:y>",
+    "<tr><td>a</td><td>b</td></tr>", '<tr class="r"><th scope="col">H</th></tr>',
+    '<tr><td align="right">1&amp;2</td><td><b>NOK</b></td></tr>', "<tr><td>x<br/>y</td></tr>",
+    "<tr><td>&am<b></b>p;</td></tr>", '<tr><td><span class="a>b">s</span></td></tr>',
+    "<tr><td>1</td>junk<td>2</td></tr>", "<tr> <td> p </td> </tr>", "<tr><td></td></tr>",
+    "<tr><td>a</TD></tr>", "<tr><td>a</td></tr >", "<tr><td><i>i</i></td></tr>",
+    '<tr><td title=\'q\'>v</td></tr>', "<tr><td>a<!-- c --></td></tr>",
 ]
 
 
@@ -44,3 +50,15 @@ def test_paths_agree_on_fuzzed_markup(pieces):
     html = "".join(pieces)
     for grid_id in ("G", "G2"):
         assert read_grid(html, grid_id, fast=True) == read_grid(html, grid_id, fast=False)
+
+
+CHARS = list('<>/="\' \ttdrhbalen&;!-?xG') + [
+    "<td>", "</td>", "<tr>", "</tr>", '<table id="G">', "</table>", "<th>", "&amp;", "<br>",
+    "<!--", "-->", "<td a=b'c>", '<td x="y">', "<script>", "</script>"]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from(CHARS), min_size=0, max_size=80))
+def test_paths_agree_on_character_soup(pieces):
+    html = "".join(pieces)
+    assert read_grid(html, "G", fast=True) == read_grid(html, "G", fast=False)
