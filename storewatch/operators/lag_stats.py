@@ -177,12 +177,12 @@ def feed_recovery_time(history: DataFrame) -> DataFrame:
     after = seq.select("region", "feed", (F.col("seq") - 1).alias("end_seq"),
                        F.col("cut_off").alias("recovered_at"))
     done = runs.join(after, ["region", "feed", "end_seq"])
-    minutes = F.timestamp_diff("SECOND", F.col("started"), F.col("recovered_at")) / 60.0
+    seconds = F.timestamp_diff("SECOND", F.col("started"), F.col("recovered_at"))
     return (done.groupBy("region", "feed", F.to_date("recovered_at").alias("day"))
                 .agg(F.count(F.lit(1)).alias("recovered_episodes"),
-                     F.min(minutes).alias("min_minutes"),
-                     F.avg(minutes).alias("avg_minutes"),
-                     F.max(minutes).alias("max_minutes")))
+                     (F.min(seconds) / 60.0).alias("min_minutes"),
+                     (F.avg(seconds) / 60.0).alias("avg_minutes"),
+                     (F.max(seconds) / 60.0).alias("max_minutes")))
 
 
 def lag_transitions(history: DataFrame) -> DataFrame:

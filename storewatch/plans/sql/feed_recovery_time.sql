@@ -11,8 +11,9 @@ e AS (SELECT region, feed, store_code, warehouse_code, min(cut_off) AS started,
              max(seq) AS end_seq
       FROM r GROUP BY region, feed, store_code, warehouse_code, grp),
 d AS (SELECT e.region, e.feed, n.cut_off AS recovered_at,
-             date_diff('second', e.started, n.cut_off) / 60.0 AS minutes
+             date_diff('second', e.started, n.cut_off) AS seconds
       FROM e JOIN snaps n ON n.region = e.region AND n.feed = e.feed AND n.seq = e.end_seq + 1)
 SELECT region, feed, CAST(recovered_at AS DATE) AS day, count(*) AS recovered_episodes,
-       min(minutes) AS min_minutes, avg(minutes) AS avg_minutes, max(minutes) AS max_minutes
+       min(seconds) / 60.0 AS min_minutes, avg(seconds) / 60.0 AS avg_minutes,
+       max(seconds) / 60.0 AS max_minutes
 FROM d GROUP BY 1, 2, 3

@@ -50,6 +50,33 @@ def duck_bag(sql: str, folder: str, columns):
     return Counter(tuple(norm(row[i]) for i in idx) for row in cur.fetchall())
 
 
+def _split(row):
+    exact = tuple(v for v in row if not isinstance(v, float))
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def same(a: Counter, b: Counter, rel: float = 1e-9) -> bool:
+    """Bags equal, floats compared with a relative tolerance (summation order)."""
+    if sum(a.values()) != sum(b.values()):
+        return False
+    groups_a, groups_b = {}, {}
+    for bag_, groups in ((a, groups_a), (b, groups_b)):
+        for row, n in bag_.items():
+            exact, floats = _split(row)
+            groups.setdefault(exact, []).extend([floats] * n)
+    if groups_a.keys() != groups_b.keys():
+        return False
+    for key, fa in groups_a.items():
+        fb = groups_b[key]
+        if len(fa) != len(fb):
+            return False
+        for x, y in zip(sorted(fa), sorted(fb)):
+            if not all(math.isclose(p, q, rel_tol=rel, abs_tol=1e-12) for p, q in zip(x, y)):
+                return False
+    return True
+
+
 def diff(a: Counter, b: Counter, limit: int = 5):
     only_a = list((a - b).items())[:limit]
     only_b = list((b - a).items())[:limit]
