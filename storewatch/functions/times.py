@@ -29,7 +29,8 @@ def loaded_on(c, as_of) -> Column:
 
 def retention_horizon(as_of, days: int = 30) -> Column:
     """`as_of` minus `days` x 24 hours, to the second (not a calendar month)."""
-    return F.date_trunc("second", _lit_ts(as_of)) - F.make_dt_interval(F.lit(days))
+    whole = F.date_trunc("second", _lit_ts(as_of)).cast("timestamp_ntz")
+    return whole - F.make_dt_interval(F.lit(days))
 
 
 def time_of_day_seconds(c) -> Column:
