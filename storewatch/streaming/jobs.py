@@ -17,6 +17,18 @@ from storewatch.streaming.store import MonitoringStore
 
 BASE_TABLES = ("lag_history", "lag_staging", "pos_versions", "kiosk_versions", "check_markers")
 
+# One standing ingest state per source folder and Spark application: each job
+# call resumes it, so files already ingested are not read again.
+_STATE_BY_FOLDER: dict[tuple[str, str], str] = {}
+
+
+def standing_ingest(spark: SparkSession, base_dir: str) -> MonitoringStore:
+    """Bring the folder's standing ingest up to date and return its store."""
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
+    if key not in _STATE_BY_FOLDER:
+        _STATE_BY_FOLDER[key] = new_state_dir(spark, "ingest")
+    return ingest_folder(spark, base_dir, state_dir=_STATE_BY_FOLDER[key])
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -50,34 +62,34 @@ def ingest_folder(spark: SparkSession, base_dir: str, source_dir: str | None = N
 
 def stream_outcome_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcome ledger maintained from the capture stream, one row per capture."""
-    return ingest_folder(spark, base_dir).ledger().select(
+    return standing_ingest(spark, base_dir).ledger().select(
         "capture_id", "report", "region", "cut_off", "captured_at", "outcome")
 
 
 def stream_alert_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chat alerts queued from the capture stream, each exactly once."""
-    return ingest_folder(spark, base_dir).alert_outbox().select(
+    return standing_ingest(spark, base_dir).alert_outbox().select(
         "capture_id", "report", "region", "logged_at", "kind")
 
 
 def stream_daily_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily POS exceptions kept current from the stream; late pages never win."""
-    return ingest_folder(spark, base_dir).pos_versions()
+    return standing_ingest(spark, base_dir).pos_versions()
 
 
 def stream_lag_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lag history appended from the stream, failed cut-offs voided even when late."""
-    return ingest_folder(spark, base_dir).lag_history()
+    return standing_ingest(spark, base_dir).lag_history()
 
 
 def stream_hourly_feed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grid captures and valid lag rows per report and snapshot hour, from the stream."""
-    return ingest_folder(spark, base_dir).hourly_feed_counts()
+    return standing_ingest(spark, base_dir).hourly_feed_counts()
 
 
 def capture_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final lag staging after ingesting the capture stream."""
-    return ingest_folder(spark, base_dir).lag_staging()
+    return standing_ingest(spark, base_dir).lag_staging()
 
 
 def run_monitoring_cycle(spark: SparkSession, base_dir: str, state_dir: str | None = None,
