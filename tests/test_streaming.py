@@ -87,3 +87,24 @@ def test_batch_cycle_with_window_and_expiry(spark, folder):
     expired = store.lag_history(expire_as_of="2026-03-03 12:00:00", days=30)
     assert bag(expired) == bag(snapshots.expire_history(full, "2026-03-03 12:00:00", 30))
     assert expired.count() < full.count()
+
+
+def test_standing_ingest_picks_up_new_captures(spark, tmp_path_factory):
+    import datetime as dt
+    from storewatch import schemas
+    from storewatch.streaming import jobs as stream_jobs
+    folder = str(tmp_path_factory.mktemp("standing"))
+    cases.write_folder(spark, folder)
+    first = stream_jobs.stream_outcome_ledger(spark, folder).count()
+    assert first == len(cases.EXPECTED_OUTCOMES)
+    late = [(99, "MTRAN", cases.T3, dt.datetime(2026, 2, 2, 10, 30), None, None, "timeout", "R1"),
+            (5, "MTRAN", cases.T3, dt.datetime(2026, 2, 2, 10, 1),
+             cases.lag_page("GridView35", [cases.ROW_B]), None, None, "R1")]
+    spark.createDataFrame(late, schemas.CAPTURES).coalesce(1).write.mode("append") \
+         .parquet(f"{folder}/captures.parquet")
+    ledger = stream_jobs.stream_outcome_ledger(spark, folder)
+    assert ledger.count() == first + 1
+    # The late failure voids its cut-off, pages already in the history included.
+    history = stream_jobs.stream_lag_history(spark, folder)
+    assert history.where((F.col("cut_off") == F.lit(cases.T3)) & (F.col("region") == "R1")) \
+                  .count() == 0
