@@ -40,8 +40,6 @@ def norm_feed(c) -> Column:
     return F.upper(clean_text(c))
 
 
-def same_text_ignoring_case(a, b) -> Column:
-    return F.lower(_col(a)) == F.lower(_col(b))
 
 
 def is_int_text(c) -> Column:

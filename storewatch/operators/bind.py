@@ -118,9 +118,6 @@ def split_rejected_rows(bound: DataFrame):
     return good, bad
 
 
-def valid_lag_rows(parsed: DataFrame) -> DataFrame:
-    good, _ = split_rejected_rows(bind_lag_rows(parsed))
-    return good
 
 
 # -- version reports -----------------------------------------------------------

@@ -172,11 +172,3 @@ def changed_cells(parsed: DataFrame) -> DataFrame:
     )
     return cleaned.where(F.col("raw_text") != F.col("clean_text"))
 
-
-def data_row_counts(parsed: DataFrame) -> DataFrame:
-    """Per capture: number of data rows (rows holding a <td>) of its grid."""
-    return parsed.select(
-        "capture_id",
-        F.coalesce(F.size(F.filter("grid", lambda r: F.size(r) > 0)), F.lit(0))
-        .cast("int").alias("data_rows"),
-    )
