@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-
 from storewatch.functions import text, times
 
 
