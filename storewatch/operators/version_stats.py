@@ -123,6 +123,32 @@ def kiosk_offline_latest(kiosk: DataFrame) -> DataFrame:
                 .where("offline").drop("offline"))
 
 
+def kiosk_connection_flaps(kiosk: DataFrame) -> DataFrame:
+    """Kiosks whose reported connection flips between ONLINE and OFFLINE.
+
+    A kiosk's state at a load time is OFFLINE when any of its rows loaded then
+    says OFFLINE (any case, edge space ignored), else ONLINE when one says
+    ONLINE; rows with another or empty connection carry no state. A flip is a
+    state different from the kiosk's previous load time with a state. One row
+    per (region, store_code, week starting Monday of the later load) with at
+    least one flip: flips, loads (load times with a state that week) and
+    offline_loads.
+    """
+    conn = F.upper(clean_text("connection"))
+    states = (kiosk.where(conn.isin("ONLINE", "OFFLINE") & F.col("loaded_at").isNotNull())
+                   .groupBy("region", "store_code", "loaded_at")
+                   .agg(F.max((conn == "OFFLINE").cast("int")).alias("offline")))
+    w = Window.partitionBy("region", "store_code").orderBy("loaded_at")
+    flagged = states.withColumn("flip", F.coalesce(
+        (F.lag("offline").over(w) != F.col("offline")).cast("int"), F.lit(0)))
+    weekly = (flagged.groupBy("region", "store_code",
+                              F.to_date(F.date_trunc("week", "loaded_at")).alias("week"))
+                     .agg(F.sum("flip").cast("long").alias("flips"),
+                          F.count(F.lit(1)).alias("loads"),
+                          F.sum("offline").cast("long").alias("offline_loads")))
+    return weekly.where(F.col("flips") > 0)
+
+
 def lag_and_version_overlap(history: DataFrame, pos: DataFrame) -> DataFrame:
     lag = (history.where(F.col("cut_off").isNotNull())
                   .groupBy("region", clean_text("store_code").alias("store_code"),

@@ -61,6 +61,11 @@ def kiosk_offline_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return version_stats.kiosk_offline_latest(_tables(spark, base_dir)[1])
 
 
+def kiosk_connection_flaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kiosks flipping between ONLINE and OFFLINE, flips per store and week."""
+    return version_stats.kiosk_connection_flaps(_tables(spark, base_dir)[1])
+
+
 def lag_and_version_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stores behind on data feeds and failing the till check on the same day."""
     inputs = Inputs(spark, base_dir)

@@ -50,3 +50,32 @@ def test_history_scan_all_feeds(spark, sf001):
     want = h.where((F.col("cut_off") >= "2026-01-05") & (F.col("cut_off") < "2026-01-12"))
     assert Counter(map(tuple, everything.collect())) == Counter(
         map(tuple, want.select(*everything.columns).collect()))
+
+
+def test_kiosk_connection_flaps_hand_built(spark, tmp_path):
+    import datetime as dt
+    from storewatch import schemas
+    from storewatch.plans import sql as reference
+
+    def row(store, day, conn, program="KIOSKAPP.EXE"):
+        return (program, "1.0", None, store, "TIDAK OK", "", None, "EDP", conn, "G1", "KN",
+                "d", dt.datetime(2026, 2, day, 9, 0), "R1")
+    # Made-up kiosk rows: Mon 2 Feb to Tue 10 Feb 2026.
+    rows = [row("T1", 2, "ONLINE"), row("T1", 3, "OFFLINE"), row("T1", 4, "ONLINE"),
+            row("T1", 4, " offline\t", "OTHER.EXE"), row("T1", 5, ""), row("T1", 9, "online"),
+            row("T2", 2, "ONLINE"), row("T2", 10, "ONLINE")]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, schemas.KIOSK_VERSIONS).write.parquet(
+        f"{folder}/kiosk_versions.parquet")
+    for name, schema in (("pos_versions", schemas.POS_VERSIONS),
+                         ("lag_history", schemas.LAG_HISTORY)):
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    got = versions.kiosk_connection_flaps(spark, folder)
+    assert sorted(map(tuple, got.collect())) == [
+        ("R1", "T1", dt.date(2026, 2, 2), 1, 3, 2), ("R1", "T1", dt.date(2026, 2, 9), 1, 1, 0)]
+    import duckdb
+    con = duckdb.connect()
+    con.execute("CREATE VIEW kiosk_versions AS SELECT * FROM "
+                f"read_parquet('{folder}/kiosk_versions.parquet/*.parquet')")
+    want = sorted(con.execute(reference.load("kiosk_connection_flaps")).fetchall())
+    assert want == sorted(map(tuple, got.collect()))
