@@ -109,3 +109,21 @@ def voided_cutoffs(captures: DataFrame, history: DataFrame) -> DataFrame:
                   .select("region", "cut_off", "failed_reports",
                           F.coalesce("history_rows", F.lit(0)).cast("long")
                           .alias("history_rows"), "retry_cut_off"))
+
+
+def poll_latency(captures: DataFrame) -> DataFrame:
+    """Minutes from a lag snapshot's cut-off to the capture of its page.
+
+    Per region, lag report and day of cut-off, over distinct captures with a
+    cut-off (failed ones included, since the wait happened too): captures,
+    median and worst latency in minutes (median interpolated between the two
+    middle captures when their number is even).
+    """
+    caps = (distinct_captures(captures, ["capture_id", "report", "region", "cut_off",
+                                         "captured_at"])
+            .where(F.col("report").isin(*schemas.LAG_REPORTS) & F.col("cut_off").isNotNull()))
+    seconds = F.timestamp_diff("SECOND", F.col("cut_off"), F.col("captured_at"))
+    return (caps.groupBy("region", "report", F.to_date("cut_off").alias("day"))
+                .agg(F.count(F.lit(1)).alias("captures"),
+                     (F.percentile(seconds, 0.5) / 60.0).alias("median_minutes"),
+                     (F.max(seconds) / 60.0).alias("max_minutes")))

@@ -122,6 +122,11 @@ def collection_window_filter(spark: SparkSession, base_dir: str, start: str = "0
     return filters.in_collection_window(caps, "captured_at", start, end)
 
 
+def poll_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes from snapshot cut-off to page capture per region, lag report and day."""
+    return capture_stats.poll_latency(Inputs(spark, base_dir).captures())
+
+
 def snapshot_stamp(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lag snapshot stamps per region with text forms and the reports under each."""
     return capture_stats.snapshot_stamps(Inputs(spark, base_dir).captures())
