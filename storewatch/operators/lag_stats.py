@@ -185,6 +185,37 @@ def feed_recovery_time(history: DataFrame) -> DataFrame:
                      (F.max(seconds) / 60.0).alias("max_minutes")))
 
 
+def lag_streak_escalations(history: DataFrame, min_snapshots: int = 6) -> DataFrame:
+    """One escalation per store, feed and streak of `min_snapshots` lagging snapshots.
+
+    A streak is a maximal run of consecutive snapshots of the region-feed in
+    which the store has at least one row (any warehouse). Each streak reaching
+    `min_snapshots` gives one row: started, escalated_at (the snapshot that
+    reached the threshold), ended, snapshots and whether the streak is still
+    open at the region-feed's last snapshot.
+    """
+    norm = normalised(history)
+    seq = snapshot_sequence(norm)
+    last = seq.groupBy("region", "feed").agg(F.max("seq").alias("last_seq"))
+    keys = ["region", "feed", "store_code"]
+    hits = norm.select(*keys, "cut_off").distinct().join(seq, ["region", "feed", "cut_off"])
+    w = Window.partitionBy(*keys).orderBy("seq")
+    runs = hits.withColumn("run", F.col("seq") - F.row_number().over(w))
+    wr = Window.partitionBy(*keys, "run").orderBy("seq")
+    runs = runs.withColumn("nth", F.row_number().over(wr))
+    streaks = (runs.groupBy(*keys, "run")
+                   .agg(F.min("cut_off").alias("started"),
+                        F.min(F.when(F.col("nth") == min_snapshots, F.col("cut_off")))
+                        .alias("escalated_at"),
+                        F.max("cut_off").alias("ended"),
+                        F.count(F.lit(1)).cast("int").alias("snapshots"),
+                        F.max("seq").alias("end_seq"))
+                   .where(F.col("snapshots") >= min_snapshots))
+    return (streaks.join(last, ["region", "feed"])
+                   .select(*keys, "started", "escalated_at", "ended", "snapshots",
+                           (F.col("end_seq") == F.col("last_seq")).alias("open")))
+
+
 def lag_transitions(history: DataFrame) -> DataFrame:
     """Stores that started or stopped lagging between consecutive snapshots."""
     norm = normalised(history)

@@ -53,6 +53,12 @@ def feed_recovery_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return lag_stats.feed_recovery_time(_history(spark, base_dir))
 
 
+def lag_streak_escalations(spark: SparkSession, base_dir: str, min_snapshots: int = 6
+                           ) -> DataFrame:
+    """One escalation per store and feed lagging `min_snapshots` snapshots in a row."""
+    return lag_stats.lag_streak_escalations(_history(spark, base_dir), min_snapshots)
+
+
 def lag_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stores that started or stopped lagging between consecutive snapshots."""
     return lag_stats.lag_transitions(_history(spark, base_dir))
