@@ -13,7 +13,7 @@ import argparse
 import importlib
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from storewatch.session import configure
 
@@ -27,8 +27,10 @@ def jobs() -> dict:
     for mod_name in MODULES:
         mod = importlib.import_module(mod_name)
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == mod_name and params[:2] == ["spark", "base_dir"]:
+            sig = inspect.signature(fn)
+            returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+            if (fn.__module__ == mod_name and list(sig.parameters)[:2] == ["spark", "base_dir"]
+                    and returns_frame):
                 found[name] = fn
     return found
 
