@@ -100,19 +100,83 @@ class MonitoringStore:
         led = self.read("ledger", before_batch=before_batch)
         return led.where(F.col("capture_day").isin(days)).select("capture_id")
 
-    def read(self, table: str, before_batch: int | None = None) -> DataFrame:
+    def _fs(self, path: str):
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath, jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _schema(self, table: str) -> T.StructType:
         extra = [T.StructField("capture_day", T.DateType())] if table == "ledger" else []
-        schema = T.StructType(list(TABLES[table].fields) + extra
-                              + [T.StructField("batch_id", T.LongType())])
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(jvm_path):
+        return T.StructType(list(TABLES[table].fields) + extra
+                            + [T.StructField("batch_id", T.LongType())])
+
+    def compacted_upto(self) -> tuple[str, int] | None:
+        """(folder, first batch id not folded in) of the newest complete compaction."""
+        jpath, fs = self._fs(_join(self.root, "_compacted"))
+        if not fs.exists(jpath):
+            return None
+        best = None
+        for status in fs.listStatus(jpath):
+            folder = status.getPath().toString()
+            marker, _ = self._fs(_join(folder, "_UPTO"))
+            if not fs.exists(marker):
+                continue
+            stream = fs.open(marker)
+            try:
+                upto = int(self.spark._jvm.org.apache.commons.io.IOUtils.toString(
+                    stream, "UTF-8").strip())
+            finally:
+                stream.close()
+            if best is None or upto > best[1]:
+                best = (folder, upto)
+        return best
+
+    def read(self, table: str, before_batch: int | None = None) -> DataFrame:
+        """All rows of a table: the newest compaction plus the batches after it."""
+        schema = self._schema(table)
+        jpath, fs = self._fs(self.path(table))
+        parts = []
+        compacted = self.compacted_upto()
+        floor = None
+        if compacted is not None:
+            folder, floor = compacted
+            parts.append(self.spark.read.schema(schema).parquet(_join(folder, table)))
+        if fs.exists(jpath):
+            batches = self.spark.read.schema(schema).parquet(self.path(table))
+            if floor is not None:
+                batches = batches.where(F.col("batch_id") >= floor)
+            parts.append(batches)
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(self.path(table))
+        df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         if before_batch is not None:
             df = df.where(F.col("batch_id") < before_batch)
         return df
 
+    def compact(self, upto_batch: int) -> str:
+        """Fold every batch partition below `upto_batch` into one compacted copy.
+
+        Readers switch to the copy only once its marker is written, and keep
+        reading batches from `upto_batch` on, so a compaction can run beside
+        the ingest and can be repeated. Nothing is deleted: older partitions
+        stay for whoever manages the storage.
+        """
+        import uuid
+        folder = _join(self.root, "_compacted", f"upto={upto_batch}-{uuid.uuid4().hex[:8]}")
+        for table in TABLES:
+            rows = self.read(table, before_batch=upto_batch)
+            writer = rows.write.mode("overwrite")
+            if table == "ledger":
+                writer = rows.repartition("capture_day").write.mode("overwrite") \
+                             .partitionBy("capture_day")
+            writer.parquet(_join(folder, table))
+        marker, fs = self._fs(_join(folder, "_UPTO"))
+        out = fs.create(marker, True)
+        try:
+            out.write(bytearray(str(upto_batch), "utf-8"))
+        finally:
+            out.close()
+        return folder
+
     # -- final tables, read through the ledger ---------------------------------
 
     def ledger(self) -> DataFrame:

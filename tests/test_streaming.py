@@ -108,3 +108,26 @@ def test_standing_ingest_picks_up_new_captures(spark, tmp_path_factory):
     history = stream_jobs.stream_lag_history(spark, folder)
     assert history.where((F.col("cut_off") == F.lit(cases.T3)) & (F.col("region") == "R1")) \
                   .count() == 0
+
+
+def test_compaction_keeps_every_table_equal(spark, folder, tmp_path_factory):
+    from storewatch.streaming.jobs import run_monitoring_cycle
+    from storewatch.streaming.ingest import apply_batch
+    state = str(tmp_path_factory.mktemp("compact"))
+    store = run_monitoring_cycle(spark, folder, state_dir=state)
+    caps = spark.read.parquet(f"{folder}/captures.parquet")
+    apply_batch(store, caps.where("capture_id in (5, 99)"), 1, store_specs(spark, folder))
+    before = {name: bag(getattr(store, name)()) for name in (
+        "ledger", "lag_history", "lag_staging", "pos_versions", "check_markers", "alert_outbox")}
+    store.compact(2)
+    assert store.compacted_upto()[1] == 2
+    for name, rows in before.items():
+        assert bag(getattr(store, name)()) == rows, name
+    # A replay after compaction is still recognised through the compacted ledger.
+    apply_batch(store, caps, 2, store_specs(spark, folder))
+    assert bag(store.ledger()) == before["ledger"]
+
+
+def store_specs(spark, folder):
+    from storewatch.plans.inputs import Inputs
+    return Inputs(spark, folder).specs
