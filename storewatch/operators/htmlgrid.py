@@ -139,6 +139,10 @@ _RAW_TEXT = re.compile(
     re.I)
 
 
+_RAW_CLOSE = {name: re.compile("</" + name, re.I) for name in (
+    "script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes", "noscript")}
+
+
 class _Unsupported(Exception):
     pass
 
@@ -158,16 +162,13 @@ def _attrs(text: str) -> list[tuple[str, str | None]]:
 def _check_raw_text(html: str) -> None:
     """Raw-text elements are read as plain text by `html.parser`; the fast
     tokenizer agrees only when their content holds no '<'."""
-    lowered = None
     for m in _RAW_TEXT.finditer(html):
         name = m.group(1).lower()
         if name == "plaintext":
             raise _Unsupported()
-        if lowered is None:
-            lowered = html.lower()
         open_end = html.find(">", m.end())
-        close = lowered.find("</" + name, open_end + 1)
-        if open_end < 0 or close < 0 or "<" in html[open_end + 1:close]:
+        close = _RAW_CLOSE[name].search(html, open_end + 1) if open_end >= 0 else None
+        if close is None or "<" in html[open_end + 1:close.start()]:
             raise _Unsupported()
 
 
@@ -197,9 +198,9 @@ def _fast_feed(reader: _GridReader, html: str) -> None:
         if reader.rows is not None and len(reader.stack) == 1:
             row = simple_row(html, pos)
             if row is not None:
-                reader.rows.append([[_cell_text(c.group("text"))]
-                                    for c in _SIMPLE_CELL.finditer(row.group("cells"))
-                                    if c.group("kind") == "d"])
+                reader.rows.append([[_cell_text(text)]
+                                    for kind, text in _SIMPLE_CELL.findall(row.group("cells"))
+                                    if kind == "d"])
                 pos = row.end()
                 continue
         m = token(html, pos)
