@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from storewatch import schemas
 from storewatch.functions.times import retention_horizon
+from storewatch.session import materialize
 
 STAGING_COLS = [f.name for f in schemas.LAG_STAGING.fields]
 HISTORY_COLS = [f.name for f in schemas.LAG_HISTORY.fields]
@@ -56,7 +57,7 @@ def latest_page_rows(pages: DataFrame, keys: list[str], rows_col: str = "rows")
     """
     latest = pages.groupBy(*keys).agg(
         F.max_by(rows_col, F.struct("captured_at", "capture_id")).alias("_rows"))
-    return latest.select(*keys, F.explode_outer("_rows").alias("_row"))
+    return materialize(latest.select(*keys, F.explode_outer("_rows").alias("_row")))
 
 
 def replace_feed_from_pages(staging: DataFrame, pages: DataFrame) -> DataFrame:
@@ -84,9 +85,9 @@ def replace_day_from_pages(table: DataFrame, pages: DataFrame, columns: list[str
     Row structs hold the cell columns; loaded_at and region come from the page.
     """
     keyed = pages.withColumn("load_date", F.to_date("captured_at"))
-    latest = keyed.groupBy("region", "load_date").agg(
+    latest = materialize(keyed.groupBy("region", "load_date").agg(
         F.max_by(F.struct("captured_at", "rows"), F.struct("captured_at", "capture_id"))
-        .alias("_page"))
+        .alias("_page")))
     kept = (table.withColumn("load_date", F.to_date("loaded_at"))
                  .join(latest.select("region", "load_date"), ["region", "load_date"],
                        "left_anti")

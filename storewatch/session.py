@@ -57,3 +57,14 @@ def _join(root: str, leaf: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + leaf
     return os.path.join(root, leaf)
+
+
+def materialize(df):
+    """Write a small intermediate result once to the checkpoint folder and read it back.
+
+    Used where one small result (such as the latest page per key) feeds two
+    branches of a plan: the pages behind it are read once, and the result
+    survives the loss of an executor. Never a machine-local checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
