@@ -124,8 +124,11 @@ def test_compaction_keeps_every_table_equal(spark, folder, tmp_path_factory):
     for name, rows in before.items():
         assert bag(getattr(store, name)()) == rows, name
     # A replay after compaction is still recognised through the compacted ledger.
+    events = bag(store.error_events())
     apply_batch(store, caps, 2, store_specs(spark, folder))
     assert bag(store.ledger()) == before["ledger"]
+    assert bag(store.alert_outbox()) == before["alert_outbox"]
+    assert bag(store.error_events()) == events
 
 
 def store_specs(spark, folder):
