@@ -44,3 +44,41 @@ def test_daily_versions_written_by_load_date(spark, sf001, tmp_path):
     tables.write_daily_versions(pure, target, POS_COLS)
     back = spark.read.parquet(target).select(*POS_COLS)
     assert bag(back) == bag(pure)
+
+
+def _scan_lines(df, table):
+    spark = df.sparkSession
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    return [line for line in plan.splitlines()
+            if "FileScan parquet" in line and f"{table}.parquet" in line]
+
+
+def _scan_line(df, table="lag_history"):
+    return _scan_lines(df, table)[0]
+
+
+def test_read_table_pushes_filters_and_prunes_columns(spark, sf001):
+    path = f"{sf001}/lag_history.parquet"
+    df = tables.read_table(spark, path, where=F.col("cut_off") >= F.lit("2026-01-20").cast(
+        "timestamp_ntz"), columns=["region", "store_code", "cut_off"])
+    scan = _scan_line(df)
+    assert "GreaterThanOrEqual(cut_off" in scan
+    assert "ReadSchema: struct<store_code:string,cut_off:timestamp_ntz,region:string>" in scan
+
+
+def test_history_scan_reads_only_its_columns(spark, sf001):
+    from storewatch.plans import history
+    scan = _scan_line(history.history_scan(spark, sf001))
+    assert "LessThan(cut_off" in scan and "trx_ts" not in scan and "server_ts" not in scan
+
+
+def test_page_jobs_push_report_filter_to_the_scan(spark, sf001):
+    scans = _scan_lines(jobs.transaction_lag_job(spark, sf001), "captures")
+    assert scans and all("In(report, [MSTRAN,MTRAN])" in line for line in scans)
+    metadata_only = [line for line in scans if "html" not in line.split("ReadSchema")[1]]
+    assert metadata_only, "failed polls are found without reading page source"
