@@ -142,3 +142,20 @@ def test_anomaly_flags_cover_every_snapshot(spark, sf001):
     snaps = (Inputs(spark, sf001).table("lag_history").where("cut_off is not null")
              .selectExpr("region", "upper(trim(feed)) as feed", "cut_off").distinct().count())
     assert out.count() == snaps
+
+
+def test_anomaly_flags_a_made_up_spike(spark):
+    import datetime as dt
+    from storewatch import schemas
+    from storewatch.operators import anomaly
+    # Made-up history: five lagging stores per hourly snapshot, then a spike of twenty.
+    rows = []
+    for h in range(12):
+        n = 20 if h == 10 else 5 + (h % 2)
+        cut = dt.datetime(2026, 1, 5, 7 + h)
+        rows += [(f"T{i:03d}", "G1", " mtran", None, None, 30, cut, "R1") for i in range(n)]
+    history = spark.createDataFrame(rows, schemas.LAG_HISTORY)
+    out = {r["cut_off"].hour: r for r in anomaly.lag_anomalies(history).collect()}
+    assert [h for h, r in out.items() if r["flagged"]] == [17]
+    assert out[17]["stores"] == 20 and out[17]["baseline_n"] == 10
+    assert not out[7]["flagged"] and out[7]["baseline_n"] == 0
