@@ -16,8 +16,10 @@ import xxhash
 
 SLICE_BYTES = 4 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Bytes that part words: white space, or all of ASCII but letters and digits.
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -45,11 +47,11 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
 
 
 class Words:
-    """The words of some texts, joined by single bytes, with ASCII letters in lower case."""
+    """The words of some texts, joined by single spaces, by default with A-Z in lower case."""
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, parting: np.ndarray = SPACE, lower: bool = True):
         data, starts = utf8(column)
-        inside = ~_SPACE[data]
+        inside = ~parting[data]
         before, after = np.zeros_like(inside), np.zeros_like(inside)
         before[1:], after[:-1] = inside[:-1], inside[1:]
         filled = starts[1:] > starts[:-1]
@@ -58,7 +60,7 @@ class Words:
         kept = inside | before  # one space after a word, which a text's last word may lack
         place = np.cumsum(kept) - 1
         first, last = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after)
-        joined = _LOWER[data]
+        joined = _LOWER[data] if lower else data.copy()
         joined[~inside] = 0x20
         self.bytes = joined[kept].tobytes()
         self.start, self.end = place[first], place[last] + 1
