@@ -130,6 +130,14 @@ def redacted(text: Column) -> Column:
     return clean(text)
 
 
+def redact_documents(docs: DataFrame) -> DataFrame:
+    """`docs`, all columns, with redacted texts; `n_chars`, if there, follows the new text."""
+    docs = docs.withColumn("text", redacted(F.col("text")))
+    if "n_chars" in docs.columns:
+        docs = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return docs
+
+
 def personal_report(docs: DataFrame) -> DataFrame:
     """Per row of `docs`: counts of the pattern kinds, their digest, and all spans as text."""
     found = docs.select("doc_id", personal_spans(F.col("text")).alias("found"))

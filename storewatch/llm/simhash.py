@@ -144,6 +144,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                   .select("doc_id", "print", "component_id"))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """`docs`, all columns, with the lowest id of every group of near-duplicates.
+
+    Where several rows share that id, one of them stays. Rows without an id
+    cannot be told apart by one and all stay.
+    """
+    found = near_duplicates(docs.where(F.col("doc_id").isNotNull()))
+    first = found.select(F.col("component_id").alias("kept_id")).distinct()
+    kept = docs.join(first, docs["doc_id"] == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+
+
 def _mask(dropped: tuple[int, ...]) -> int:
     value = (1 << 64) - 1
     for byte in dropped:
