@@ -27,6 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,30 +121,44 @@ def _first_ranking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays(list(map(pa.array, (key, context, *ids, place))), schema=_ROWS)
 
 
+def divided(data: np.ndarray, places: np.ndarray, starts: np.ndarray, group: int) -> tuple[np.ndarray, ...]:
+    """Open groups parted by distance to their anchor: key, context, owner, place in its text.
+
+    Of the distances, 0 to `group` - 1 make one part, the next `group` another,
+    so equal strings always fall into parts with the same common bytes. `starts`
+    tells where each open group's text begins in `data`.
+    """
+    at, back, size = unpack(places)
+    nearest, farthest = (back - size + 1) // group, back // group
+    parts = farthest - nearest + 1
+    owner = np.repeat(np.arange(len(places)), parts)
+    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    near = (nearest[owner] + number) * group
+    anchor, begin = at[owner] + back[owner], starts[owner]
+    first = np.maximum(at[owner], anchor - near - group + 1)
+    end = np.minimum((at + size)[owner], anchor - near + 1)
+    hashed = Hasher(data)
+    core = hashed(begin + anchor - near, begin + anchor - near - group + 1 + LENGTH)
+    return (core.view(np.int64), hashed(begin + first, begin + end + LENGTH - 1).view(np.int64), owner,
+            pack(first, anchor - first, end - first))
+
+
 def _split(group: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Open groups divided by distance to their anchor into groups of at most `group` starts."""
+    """Rank open groups again, in parts of at most `group` starts."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text_id, text, places in zip(*batch.columns):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
-                at, back, size = unpack(places.values.to_numpy())
-                anchor = at + back
-                hashed, rows = Hasher(data), []
-                for low in range(0, REACH, group):
-                    # Starts whose anchor lies low to low + group - 1 bytes ahead.
-                    first = np.maximum(at, anchor - (low + group - 1))
-                    end = np.minimum(at + size, anchor - low + 1)
-                    some = end > first
-                    first, end, mine = first[some], end[some], anchor[some]
-                    core = hashed(mine - low, mine - low - group + 1 + LENGTH)
-                    rows.append((core.view(np.int64), hashed(first, end + LENGTH - 1).view(np.int64),
-                                 pack(first, mine - first, end - first)))
-                key, context, place = map(np.concatenate, zip(*rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(context), *(pa.array(np.full(len(key), x.as_py()))
-                                                         for x in (doc_id, text_id)), pa.array(place)],
-                    schema=_ROWS)
+            done = 0
+            for part in slices(batch.column(2), SLICE_BYTES):
+                rows = batch.slice(done, len(part))
+                done += len(part)
+                data, starts = utf8(part)
+                sizes = pc.list_value_length(rows.column(3)).to_numpy()
+                text = np.repeat(np.arange(len(part)), sizes)
+                key, context, owner, place = divided(data, rows.column(3).flatten().to_numpy(),
+                                                     starts[text], group)
+                ids = [rows.column(i).to_numpy()[text[owner]] for i in (0, 1)]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, (key, context, *ids, place))), schema=_ROWS)
 
     return split
 
