@@ -18,11 +18,15 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
+from base64 import b64decode
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,20 +45,24 @@ FIT_STEPS = 400
 _WORD_START = re.compile(r"(?= \S)")
 
 
+# How the vocabulary's tokenizer parts a text before it merges bytes.
+_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class WordEncoder(dict):
     """Token ids of words as little-endian 32-bit bytes, encoded once and remembered."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(path, "rb") as lines:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.tokenize = tiktoken.Encoding("words", pat_str=_PATTERN, mergeable_ranks=ranks,
+                                          special_tokens={}).encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = array("I", self.tokenize(word)).tobytes()
         self[word] = ids
         return ids
 
@@ -62,6 +70,12 @@ class WordEncoder(dict):
         return b"".join(map(self.__getitem__, _WORD_START.split(text)))
 
 
+@lru_cache(1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process, which later tasks use again."""
+    return WordEncoder(path)
+
+
 _PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                      ("length", pa.int64()), ("ids_crc32", pa.int64()), ("task", pa.int32()),
                      ("nth", pa.int64()), ("ids", pa.binary())])
@@ -72,7 +86,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int, with_ids: b
     end = np.array([SEPARATOR_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         task, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             rows = []
@@ -190,12 +204,13 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
                    with_ids: bool = False) -> DataFrame:
     """One row per piece: where its document's ids lie, and its sequence and offset there.
 
-    `tokenizer` is the path of a byte-level tokenizer file, by default
-    byte_bpe_50k.json in the folder TOKENIZER_DIR. `with_ids` adds the ids as
+    `tokenizer` is the path of a byte-level vocabulary as ranks, by default
+    byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR; the ids are those of the
+    tokenizer byte_bpe_50k.json. `with_ids` adds the ids as
     little-endian 32-bit bytes. A null or empty text is a separator alone.
     Repeated rows are packed one by one; extra columns are ignored.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     checkpoint_root(docs.sparkSession)
     pieces = tokenized_pieces(docs, tokenizer, capacity, with_ids).checkpoint()
     per_task = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))

@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 from storewatch.llm.packing import WordEncoder, pack_documents, plan_sequences
 from tests.llm.rows import documents, empty, odd_texts, sentences
 
-PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-WHOLE, BY_WORD = Tokenizer.from_file(PATH), WordEncoder(PATH)
+PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+WHOLE, BY_WORD = Tokenizer.from_file(PATH + ".json"), WordEncoder(PATH + ".tiktoken")
 WHOLE.encode_special_tokens = True
 
 
