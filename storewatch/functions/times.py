@@ -14,12 +14,19 @@ def _col(c):
 
 def snapshot_stamp(c) -> Column:
     """A snapshot's cut-off as text to the second: yyyy-MM-dd HH:mm:ss."""
-    return F.date_format(F.date_trunc("second", _col(c)), "yyyy-MM-dd HH:mm:ss")
+    # As text, a time without zone stays as it is; date functions would first move it
+    # into the session's zone, where it may not exist.
+    return F.substring(_col(c).cast("string"), 1, 19)
+
+
+def hour_start(c) -> Column:
+    """The full hour that a time lies in, as a time without zone."""
+    return F.concat(F.substring(_col(c).cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
 
 
 def cut_off_key(c) -> Column:
     """Compact cut-off key, yyyyMMddHHmmss, used to name snapshot partitions."""
-    return F.date_format(F.date_trunc("second", _col(c)), "yyyyMMddHHmmss")
+    return F.translate(snapshot_stamp(c), "-: ", "")
 
 
 def loaded_on(c, as_of) -> Column:
@@ -29,7 +36,7 @@ def loaded_on(c, as_of) -> Column:
 
 def retention_horizon(as_of, days: int = 30) -> Column:
     """`as_of` minus `days` x 24 hours, to the second (not a calendar month)."""
-    whole = F.date_trunc("second", _lit_ts(as_of)).cast("timestamp_ntz")
+    whole = snapshot_stamp(_lit_ts(as_of)).cast("timestamp_ntz")
     return whole - F.make_dt_interval(F.lit(days))
 
 

@@ -25,7 +25,7 @@ def lag_exceptions(staging: DataFrame, feed: str | None = None, regions=None) ->
         cond = cond & (F.lower(F.col("feed")) == F.lower(F.lit(feed)))
     if regions is not None:
         cond = cond & F.col("region").isin(list(regions))
-    return staging.where(F.coalesce(cond, F.lit(False)))
+    return staging.where(cond)
 
 
 def version_exceptions(rows: DataFrame, regions=None, programs=None) -> DataFrame:
@@ -35,7 +35,7 @@ def version_exceptions(rows: DataFrame, regions=None, programs=None) -> DataFram
         cond = cond & F.col("region").isin(list(regions))
     if programs is not None:
         cond = cond & F.col("program").isin(list(programs))
-    return rows.where(F.coalesce(cond, F.lit(False)))
+    return rows.where(cond)
 
 
 def _seconds(hhmm: str) -> int:

@@ -57,11 +57,6 @@ def parse_captures(captures: DataFrame, specs: dict[str, ReportSpec], raw_text:
     with the report's grid id); empty_grid (grid without any row); grid.
     Pages of failed captures are not parsed.
     """
-    small = needs_spread(captures)
-    if small:
-        # Already shuffled on capture_id to spread the parse: drop replayed
-        # copies on that partitioning (no second shuffle) before parsing.
-        captures = spread_pages(captures).dropDuplicates(["capture_id"])
     src = captures.select(
         *[F.col(c) for c in htmlgrid.PASS_THROUGH if c != "html_chars"],
         F.length("html").cast("int").alias("html_chars"),
@@ -70,8 +65,6 @@ def parse_captures(captures: DataFrame, specs: dict[str, ReportSpec], raw_text:
     )
     reader = partial(htmlgrid.parse_arrow_batches, strip=not raw_text)
     parsed = src.mapInArrow(reader, PARSED_SCHEMA)
-    if not small:
-        parsed = parsed.dropDuplicates(["capture_id"])
     dialog_clears = F.coalesce(spec_lookup(specs, "dialog_all_clear"), F.lit(False))
     outcome = (
         F.when(F.col("error").isNotNull(), "failed")
@@ -80,28 +73,8 @@ def parse_captures(captures: DataFrame, specs: dict[str, ReportSpec], raw_text:
         .when(F.size("grid") == 0, "empty_grid")
         .otherwise("grid")
     )
-    return parsed.withColumn("outcome", outcome)
-
-
-def needs_spread(pages: DataFrame) -> bool:
-    """True when the input has fewer partitions than the session has cores."""
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.rdd.getNumPartitions() < target
-
-
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Give page parsing at least one task per core.
-
-    A large scan already has many splits and is left alone, so no page bytes
-    are shuffled. A small input (a single file or row group, a micro-batch)
-    would otherwise be parsed by one Python worker; it is hash-partitioned on
-    capture_id over the session's default parallelism first.
-    """
-    if not needs_spread(pages):
-        return pages
-    target = pages.sparkSession.sparkContext.defaultParallelism
-    key = "capture_id" if "capture_id" in pages.columns else pages.columns[0]
-    return pages.repartition(target, key)
+    # Copies go after the outcome is known, so jobs that need no cells shuffle none.
+    return parsed.withColumn("outcome", outcome).dropDuplicates(["capture_id"])
 
 
 def read_grids(pages: DataFrame, html_col: str = "html", grid_id_col: str = "grid_id"
@@ -111,7 +84,7 @@ def read_grids(pages: DataFrame, html_col: str = "html", grid_id_col: str = "gri
     The html and grid id columns are dropped from the output.
     """
     keep = [f for f in pages.schema.fields if f.name not in (html_col, grid_id_col)]
-    src = spread_pages(pages).select(*[f.name for f in keep], F.col(html_col).alias("html"),
+    src = pages.select(*[f.name for f in keep], F.col(html_col).alias("html"),
                        F.col(grid_id_col).alias("grid_id"))
     schema = T.StructType(keep + [T.StructField("grid", PARSED_SCHEMA["grid"].dataType)])
     names = [f.name for f in keep]

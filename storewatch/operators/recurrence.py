@@ -74,7 +74,11 @@ def score(observations: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def current_pairs(history: DataFrame, staging: DataFrame) -> DataFrame:
-    """Features of the pairs lagging now: staged NOK rows, streak from history."""
+    """Features of the pairs lagging now: staged NOK rows, streak from history.
+
+    The staged poll lengthens a streak only if it is newer than the last
+    snapshot in history, which it is not once it has been promoted.
+    """
     obs = lag_observations(history)
     latest = (obs.groupBy("region", "feed")
                  .agg(F.max("seq").alias("seq")))
@@ -86,7 +90,15 @@ def current_pairs(history: DataFrame, staging: DataFrame) -> DataFrame:
                   .groupBy("region", "feed", "store_code")
                   .agg(F.max("lag_minutes").alias("lag")))
     cur = now.join(at_last, ["region", "feed", "store_code"], "left")
-    streak = F.coalesce("prev_streak", F.lit(0)) + 1
+    stored = (history.groupBy("region", norm_feed("feed").alias("feed"))
+                     .agg(F.max("server_ts").alias("stored_ts")))
+    staged = (staging.groupBy("region", norm_feed("feed").alias("feed"))
+                     .agg(F.max("server_ts").alias("staged_ts")))
+    polls = staged.join(stored, ["region", "feed"], "left").select(
+        "region", "feed", F.coalesce(F.col("staged_ts") > F.col("stored_ts"), F.lit(True))
+                           .cast("int").alias("newer"))
+    cur = cur.join(polls, ["region", "feed"])
+    streak = F.greatest(F.coalesce("prev_streak", F.lit(0)) + F.col("newer"), F.lit(1))
     return cur.select("region", "feed", "store_code", streak.alias("streak"), "lag",
                       _bucket(streak, STREAK_BOUNDS).alias("streak_bucket"),
                       _bucket(F.coalesce("lag", F.lit(0)), LAG_BOUNDS).alias("lag_bucket"))

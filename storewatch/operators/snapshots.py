@@ -134,13 +134,16 @@ def promote_snapshot(history: DataFrame, staging: DataFrame, feed: str, cut_off
     """Append one feed's staged rows to history under `cut_off`, dropping status.
 
     The snapshot (feed, cut_off) is overwritten, not doubled, so promoting
-    twice equals promoting once.
+    twice equals promoting once. Regions without staged rows of the feed keep
+    what history has of them.
     """
     cut = _ts(cut_off)
     same_snapshot = (F.lower(F.col("feed")) == F.lower(F.lit(feed))) & (F.col("cut_off") == cut)
-    kept = history.where(~F.coalesce(same_snapshot, F.lit(False)))
     new = (staging.where(F.lower(F.col("feed")) == F.lower(F.lit(feed)))
                   .withColumn("cut_off", cut).select(*HISTORY_COLS))
+    regions = new.select(F.col("region").alias("staged_region")).distinct()
+    kept = history.join(regions, same_snapshot & F.col("region").eqNullSafe(F.col("staged_region")),
+                        "left_anti")
     return kept.select(*HISTORY_COLS).unionByName(new)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storewatch import schemas
+from storewatch.functions import times
 from storewatch.operators import snapshots
 
 LEDGER_SCHEMA = T.StructType([
@@ -222,7 +223,7 @@ class MonitoringStore:
     def hourly_feed_counts(self) -> DataFrame:
         grids = self.ledger().where(F.col("report").isin(*schemas.LAG_REPORTS)
                                     & (F.col("outcome") == "grid"))
-        return (grids.groupBy("report", F.date_trunc("hour", "cut_off").cast("timestamp_ntz").alias("window_start"))
+        return (grids.groupBy("report", times.hour_start("cut_off").alias("window_start"))
                      .agg(F.countDistinct("capture_id").alias("captures"),
                           F.sum("valid_rows").cast("long").alias("valid_rows")))
 

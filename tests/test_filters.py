@@ -79,3 +79,14 @@ def test_kiosk_connection_flaps_hand_built(spark, tmp_path):
                 f"read_parquet('{folder}/kiosk_versions.parquet/*.parquet')")
     want = sorted(con.execute(reference.load("kiosk_connection_flaps")).fetchall())
     assert want == sorted(map(tuple, got.collect()))
+
+
+def test_region_reaches_the_scan(spark, odd, capfd):
+    import os
+
+    from storewatch.operators.filters import lag_exceptions
+
+    staging = spark.read.parquet(os.path.join(odd, "lag_staging.parquet"))
+    lag_exceptions(staging, regions=["R001"]).explain("formatted")
+    pushed = [line for line in capfd.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert "R001" in pushed[0]

@@ -35,3 +35,19 @@ def test_stamps_and_horizon(spark):
                   times.loaded_on("t", "2026-02-03 23:59:59").alias("same")).first()
     assert tuple(r) == ("2026-02-03 10:00:22", "20260203100022", dt.datetime(2026, 1, 16),
                         True)
+
+
+def test_times_without_zone_do_not_depend_on_the_session_zone(spark):
+    from storewatch.functions.times import cut_off_key, hour_start, retention_horizon, snapshot_stamp
+
+    at = "2026-03-08 02:30:00"  # skipped by clocks in New York
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            row = spark.sql(f"select timestamp_ntz'{at}' as t").select(
+                snapshot_stamp("t"), cut_off_key("t"), hour_start("t").cast("string"),
+                retention_horizon(at, 0).cast("string")).first()
+            assert tuple(row) == (at, "20260308023000", "2026-03-08 02:00:00", at)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

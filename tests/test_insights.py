@@ -159,3 +159,15 @@ def test_anomaly_flags_a_made_up_spike(spark):
     assert [h for h, r in out.items() if r["flagged"]] == [17]
     assert out[17]["stores"] == 20 and out[17]["baseline_n"] == 10
     assert not out[7]["flagged"] and out[7]["baseline_n"] == 0
+
+
+def test_long_chain_of_links_takes_few_rounds(spark, monkeypatch):
+    from storewatch.operators import graph
+
+    rounds = []
+    counted = graph._small_star
+    monkeypatch.setattr(graph, "_small_star", lambda links: rounds.append(1) or counted(links))
+    links = spark.range(300).selectExpr("id as a", "id + 1 as b")
+    found = {r["node"]: r["component"] for r in graph.connected_components(links).collect()}
+    assert found == {i: 0 for i in range(301)}
+    assert len(rounds) <= 12
