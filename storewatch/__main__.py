@@ -3,7 +3,7 @@
     python -m storewatch <job> <folder> <output> [--option name=value ...]
 
 `<job>` is the name of any job in `storewatch.plans` or
-`storewatch.streaming.jobs` (for example transaction_lag_job or
+`storewatch.streaming` (for example transaction_lag_job or
 lag_daily_summary); options are passed to it as keyword arguments.
 """
 
@@ -19,7 +19,7 @@ from storewatch.session import configure
 
 MODULES = ["storewatch.plans.extraction", "storewatch.plans.maintenance",
            "storewatch.plans.jobs", "storewatch.plans.history", "storewatch.plans.versions",
-           "storewatch.plans.insights", "storewatch.streaming.jobs"]
+           "storewatch.plans.insights", "storewatch.streaming.jobs", "storewatch.streaming.cycle"]
 
 
 def jobs() -> dict:

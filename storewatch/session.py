@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -53,6 +54,17 @@ def new_state_dir(spark: SparkSession, name: str) -> str:
     return _join(root, f"storewatch-{name}-{uuid.uuid4().hex[:12]}")
 
 
+def standing_state_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder that keeps the state of one source, the same in every application.
+
+    It lies in `spark.checkpoint.dir`. A local session without that setting has
+    a folder of its own, so its state ends with it.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return _join(root, f"storewatch-{name}-{key}")
+
+
 def _join(root: str, leaf: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + leaf

@@ -10,18 +10,32 @@ nothing. `run_cycle` applies the same step to a static batch of captures.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storewatch import schemas
-from storewatch.operators import events, filters, grid
+from storewatch.operators import bind, events, filters, grid
 from storewatch.plans.jobs import captured_lag_rows, outcome_ledger
 from storewatch.plans.maintenance import accepted_version_pages
 from storewatch.sources.specs import ReportSpec
 from storewatch.streaming.store import MonitoringStore
 
 
+def set_aside(parsed: DataFrame) -> DataFrame:
+    """Lag rows and version pages that cannot be stored, with the reason."""
+    _, rows = bind.split_rejected_rows(bind.bind_lag_rows(parsed))
+    pages = bind.version_batch_verdicts(parsed).where(~F.col("accepted"))
+    return rows.select("capture_id", "report", "region", "captured_at", "row_no", "cells",
+                       F.col("reject_reason").alias("reason")).unionByName(
+        pages.select("capture_id", "report", "region", "captured_at",
+                     F.col("first_bad_row").alias("row_no"),
+                     F.lit(None).cast("array<string>").alias("cells"),
+                     F.lit("bad_page").alias("reason")))
+
+
 def apply_batch(store: MonitoringStore, captures: DataFrame, batch_id: int,
                 specs: dict[str, ReportSpec], window: tuple[str, str] | None = None) -> None:
     """Parse one batch of captures once and write its partitions of every table."""
@@ -32,17 +46,19 @@ def apply_batch(store: MonitoringStore, captures: DataFrame, batch_id: int,
     seen = store.seen_captures(days, before_batch=batch_id)
     new = parsed.join(seen, "capture_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        store.write("lag_rows", captured_lag_rows(new), batch_id)
-        for report, table in (("POS", "pos_rows"), ("KIOSK", "kiosk_rows")):
-            rows = (accepted_version_pages(new, report)
-                    .select("capture_id", "region", F.col("captured_at").alias("loaded_at"),
-                            F.explode("rows").alias("_row"))
-                    .select("capture_id", "_row.*", "loaded_at", "region"))
-            store.write(table, rows, batch_id)
-
+        if new.isEmpty():
+            return
         evts = events.error_events(new, specs)
-        store.write("events", evts, batch_id)
-        store.write("alerts", events.alert_outbox(evts), batch_id)
+        tables = {"lag_rows": captured_lag_rows(new), "rejects": set_aside(new), "events": evts,
+                  "alerts": events.alert_outbox(evts)}
+        for report, table in (("POS", "pos_rows"), ("KIOSK", "kiosk_rows")):
+            tables[table] = (accepted_version_pages(new, report)
+                             .select("capture_id", "region", F.col("captured_at").alias("loaded_at"),
+                                     F.explode("rows").alias("_row"))
+                             .select("capture_id", "_row.*", "loaded_at", "region"))
+        # The tables are small and independent, so their writes share the cluster.
+        with ThreadPoolExecutor(len(tables)) as pool:
+            list(pool.map(lambda name: store.write(name, tables[name], batch_id), tables))
 
         # The ledger is written last: it marks the batch's captures as done.
         store.write("ledger", outcome_ledger(new), batch_id)
@@ -81,7 +97,11 @@ def start_ingest(spark: SparkSession, stream: DataFrame, store: MonitoringStore,
 
 
 def run_cycle(store: MonitoringStore, captures: DataFrame, specs: dict[str, ReportSpec],
-              batch_id: int = 0, window=None) -> MonitoringStore:
-    """Apply one static batch of captures (a full monitoring cycle) to the store."""
-    apply_batch(store, captures, batch_id, specs, window)
+              batch_id: int | None = None, window=None) -> MonitoringStore:
+    """Apply one static batch of captures (a full monitoring cycle) to the store.
+
+    Without a `batch_id` it becomes the store's next batch, and captures that
+    the store already holds add nothing.
+    """
+    apply_batch(store, captures, store.next_batch() if batch_id is None else batch_id, specs, window)
     return store

@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of tables: run the ingest, read a final table.
 
-Each job streams `captures.parquet` of the folder through the ingest into a
-fresh store under the session's checkpoint folder, starting from the stored
+Each job streams `captures.parquet` of the folder through the ingest into the
+folder's store under the session's checkpoint folder, starting from the stored
 tables of the same folder, and returns one of the resulting tables.
 """
 
@@ -10,24 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storewatch.plans.inputs import Inputs
-from storewatch.session import new_state_dir
+from storewatch.session import new_state_dir, standing_state_dir
 from storewatch.sources.tables import table_path
 from storewatch.streaming.ingest import capture_stream, start_ingest
 from storewatch.streaming.store import MonitoringStore
 
 BASE_TABLES = ("lag_history", "lag_staging", "pos_versions", "kiosk_versions", "check_markers")
 
-# One standing ingest state per source folder and Spark application: each job
-# call resumes it, so files already ingested are not read again.
-_STATE_BY_FOLDER: dict[tuple[str, str], str] = {}
+
+def open_store(inputs: Inputs, state_dir: str) -> MonitoringStore:
+    """The store kept in `state_dir`, starting from the folder's stored tables."""
+    return MonitoringStore(inputs.spark, state_dir + "/tables",
+                           {name: inputs.table(name) for name in BASE_TABLES})
 
 
 def standing_ingest(spark: SparkSession, base_dir: str) -> MonitoringStore:
-    """Bring the folder's standing ingest up to date and return its store."""
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
-    if key not in _STATE_BY_FOLDER:
-        _STATE_BY_FOLDER[key] = new_state_dir(spark, "ingest")
-    return ingest_folder(spark, base_dir, state_dir=_STATE_BY_FOLDER[key])
+    """Bring the folder's standing ingest up to date and return its store.
+
+    The state stays in the session's checkpoint folder, so a later application
+    resumes it and reads only files that have arrived since.
+    """
+    return ingest_folder(spark, base_dir,
+                         state_dir=standing_state_dir(spark, "ingest", base_dir))
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -37,7 +41,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def ingest_folder(spark: SparkSession, base_dir: str, source_dir: str | None = None,
-                  glob: str = "*.parquet", max_files_per_trigger: int | None = 1,
+                  glob: str = "*.parquet", max_files_per_trigger: int | None = 1000,
                   state_dir: str | None = None) -> MonitoringStore:
     """Stream captures through the ingest until none are left; return the store.
 
@@ -52,8 +56,7 @@ def ingest_folder(spark: SparkSession, base_dir: str, source_dir: str | None = N
         if not _is_dir(spark, source_dir):
             source_dir, glob = base_dir, "captures.parquet"
     root = state_dir or new_state_dir(spark, "ingest")
-    store = MonitoringStore(spark, root + "/tables",
-                            {name: inputs.table(name) for name in BASE_TABLES})
+    store = open_store(inputs, root)
     stream = capture_stream(spark, source_dir, glob, max_files_per_trigger, recursive)
     query = start_ingest(spark, stream, store, inputs.specs, root + "/checkpoint")
     query.awaitTermination()
@@ -90,18 +93,3 @@ def stream_hourly_feed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def capture_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final lag staging after ingesting the capture stream."""
     return standing_ingest(spark, base_dir).lag_staging()
-
-
-def run_monitoring_cycle(spark: SparkSession, base_dir: str, state_dir: str | None = None,
-                         window: tuple[str, str] | None = None) -> MonitoringStore:
-    """Apply all captures of a folder as one batch (one full cycle) to a new store.
-
-    `window` = ("07:00", "17:00") keeps only captures taken inside the daily
-    collection window. Expiry is applied when reading: `store.lag_history(as_of)`.
-    """
-    from storewatch.streaming.ingest import run_cycle
-    inputs = Inputs(spark, base_dir)
-    root = state_dir or new_state_dir(spark, "cycle")
-    store = MonitoringStore(spark, root + "/tables",
-                            {name: inputs.table(name) for name in BASE_TABLES})
-    return run_cycle(store, inputs.captures(), inputs.specs, window=window)

@@ -55,9 +55,18 @@ EVENT_SCHEMA = T.StructType([
 ALERT_SCHEMA = T.StructType(list(EVENT_SCHEMA.fields[:5]) + [
     T.StructField("title", T.StringType()), T.StructField("text", T.StringType())])
 
+# Lag rows and version pages that could not be stored, with the reason. A page is
+# rejected as a whole: it has one row here, naming its first bad row.
+REJECT_SCHEMA = T.StructType([
+    T.StructField("capture_id", T.LongType()), T.StructField("report", T.StringType()),
+    T.StructField("region", T.StringType()), T.StructField("captured_at", T.TimestampNTZType()),
+    T.StructField("row_no", T.IntegerType()), T.StructField("cells", T.ArrayType(T.StringType())),
+    T.StructField("reason", T.StringType())])
+
 TABLES = {
     "ledger": LEDGER_SCHEMA,
     "lag_rows": LAG_ROW_SCHEMA,
+    "rejects": REJECT_SCHEMA,
     "pos_rows": POS_ROW_SCHEMA,
     "kiosk_rows": KIOSK_ROW_SCHEMA,
     "events": EVENT_SCHEMA,
@@ -96,6 +105,19 @@ class MonitoringStore:
             writer = out.write.mode("overwrite").partitionBy("capture_day")
         writer.parquet(self.path(table, batch_id))
 
+    def next_batch(self) -> int:
+        """The id after the last batch that was written in full.
+
+        The ledger is written last, so a batch that stopped halfway has no
+        finished ledger; its id is given out again and its rows are replaced.
+        """
+        jpath, fs = self._fs(self.path("ledger"))
+        folders = [f.getPath() for f in fs.listStatus(jpath)] if fs.exists(jpath) else []
+        done = [int(f.getName().removeprefix("batch_id=")) for f in folders
+                if f.getName().startswith("batch_id=")
+                and fs.exists(self._fs(_join(f.toString(), "_SUCCESS"))[0])]
+        return max(done, default=-1) + 1
+
     def seen_captures(self, days: list, before_batch: int) -> DataFrame:
         """capture_id of ledger rows of earlier batches captured on the given days."""
         led = self.read("ledger", before_batch=before_batch)
@@ -147,7 +169,9 @@ class MonitoringStore:
                 batches = batches.where(F.col("batch_id") >= floor)
             parts.append(batches)
         if not parts:
-            return self.spark.createDataFrame([], schema)
+            # A relation that the optimizer knows to be empty: joins with it vanish.
+            return self.spark.range(0).where(F.lit(False)).select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         if before_batch is not None:
             df = df.where(F.col("batch_id") < before_batch)
@@ -214,6 +238,10 @@ class MonitoringStore:
         ac = self.ledger().where(F.col("outcome") == "all_clear")
         return snapshots.mark_all_clear(self.base["check_markers"], ac, once_per_day)
 
+    def rejects(self) -> DataFrame:
+        """Rows and pages set aside, each with the reason."""
+        return self.read("rejects").drop("batch_id")
+
     def error_events(self) -> DataFrame:
         return self.read("events").drop("batch_id")
 

@@ -78,7 +78,7 @@ def test_stream_on_real_tables_equals_batch(spark, name, tmp_path):
 
 def test_batch_cycle_with_window_and_expiry(spark, folder):
     from storewatch.operators import filters, snapshots
-    from storewatch.streaming.jobs import run_monitoring_cycle
+    from storewatch.streaming.cycle import run_monitoring_cycle
     store = run_monitoring_cycle(spark, folder, window=("07:00", "10:00"))
     kept = filters.in_collection_window(
         extraction.capture_outcomes(spark, folder), "captured_at", "07:00", "10:00")
@@ -111,7 +111,7 @@ def test_standing_ingest_picks_up_new_captures(spark, tmp_path_factory):
 
 
 def test_compaction_keeps_every_table_equal(spark, folder, tmp_path_factory):
-    from storewatch.streaming.jobs import run_monitoring_cycle
+    from storewatch.streaming.cycle import run_monitoring_cycle
     from storewatch.streaming.ingest import apply_batch
     state = str(tmp_path_factory.mktemp("compact"))
     store = run_monitoring_cycle(spark, folder, state_dir=state)
