@@ -34,6 +34,12 @@ def loaded_on(c, as_of) -> Column:
     return F.to_date(_col(c)) == F.to_date(_lit_ts(as_of))
 
 
+def day_bounds(as_of) -> tuple[Column, Column]:
+    """Start of the calendar day of `as_of` and of the next, for filters that a scan can use."""
+    day = F.substring(_lit_ts(as_of).cast("string"), 1, 10).cast("timestamp_ntz")
+    return day, day + F.make_dt_interval(F.lit(1))
+
+
 def retention_horizon(as_of, days: int = 30) -> Column:
     """`as_of` minus `days` x 24 hours, to the second (not a calendar month)."""
     whole = snapshot_stamp(_lit_ts(as_of)).cast("timestamp_ntz")

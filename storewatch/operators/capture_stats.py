@@ -62,34 +62,57 @@ def outcome_daily(parsed: DataFrame) -> DataFrame:
                   .agg(F.countDistinct("capture_id").alias("captures")))
 
 
-def late_captures(captures: DataFrame) -> DataFrame:
+def late_captures(captures: DataFrame, id_span: int = 1024) -> DataFrame:
     """Captures that arrived after a newer capture of the same region and report.
 
-    The running maximum of captured_at in arrival order (capture_id) finds the
-    late ones; only those are then matched, day by day, against the captures
-    between their own time and that maximum, so the work grows with the
-    number of overtaking captures, not with the square of a region's polls.
+    Capture ids rise in arrival order, so they are cut into blocks of `id_span`.
+    The newest time of all earlier blocks and a window inside the block tell
+    whether a capture is late, and by how much. The captures that overtook it are
+    counted from totals per block and day; single captures are compared only
+    within its own block and its own day. One page with a far-off time makes
+    every later page late, yet costs no comparison with every page since.
     """
-    caps = distinct_captures(captures, ["capture_id", "region", "report", "captured_at"])
-    w = (Window.partitionBy("region", "report").orderBy("capture_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    marked = caps.withColumn("newest_before", F.max("captured_at").over(w))
-    late = marked.where(F.col("newest_before") > F.col("captured_at"))
-    late_days = late.select(
-        F.col("capture_id").alias("late_id"), "region", "report",
-        F.col("captured_at").alias("late_at"), "newest_before",
-        F.explode(F.sequence(F.to_date("captured_at"), F.to_date("newest_before")))
-        .alias("day"))
-    others = caps.select(F.col("capture_id").alias("other_id"), "region", "report",
-                         F.col("captured_at").alias("other_at"),
-                         F.to_date("captured_at").alias("day"))
-    pairs = late_days.join(others, ["region", "report", "day"]).where(
-        (F.col("other_id") < F.col("late_id")) & (F.col("other_at") > F.col("late_at")))
-    return (pairs.groupBy(F.col("late_id").alias("capture_id"), "region", "report",
-                          F.col("late_at").alias("captured_at"))
-                 .agg(F.count(F.lit(1)).alias("overtaken_by"),
-                      F.max(F.timestamp_diff("SECOND", F.col("late_at"), F.col("other_at")))
-                      .cast("long").alias("max_lead_seconds")))
+    key = ["region", "report"]
+    caps = (distinct_captures(captures, ["capture_id", *key, "captured_at"])
+            .withColumn("block", F.floor(F.col("capture_id") / id_span))
+            .withColumn("day", F.to_date("captured_at")))
+    totals = caps.groupBy(*key, "block", "day").agg(F.count(F.lit(1)).alias("captures"),
+                                                    F.max("captured_at").alias("newest"))
+    earlier = Window.partitionBy(*key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    inside = (Window.partitionBy(*key, "block").orderBy("capture_id")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = (totals.groupBy(*key, "block").agg(F.max("newest").alias("newest"))
+                    .select(*key, "block", F.max("newest").over(earlier).alias("newest_earlier")))
+    late = (caps.withColumn("newest_inside", F.max("captured_at").over(inside))
+                .join(blocks, [*key, "block"])
+                .withColumn("newest", F.greatest("newest_inside", "newest_earlier"))
+                .where(F.col("newest") > F.col("captured_at"))
+                .select("capture_id", *key, "captured_at", "block", "day", "newest"))
+
+    places = F.explode(F.array(F.struct(F.lit("block").alias("kind"), F.col("block").alias("at")),
+                               F.struct(F.lit("day").alias("kind"),
+                                        F.unix_date("day").cast("long").alias("at"))))
+    near = (late.withColumn("place", places).alias("l")
+                .join(caps.withColumn("place", places).alias("o"),
+                      (F.col("l.region") == F.col("o.region"))
+                      & (F.col("l.report") == F.col("o.report"))
+                      & (F.col("l.place") == F.col("o.place"))
+                      & (F.col("o.capture_id") < F.col("l.capture_id"))
+                      & (F.col("o.captured_at") > F.col("l.captured_at"))
+                      & ((F.col("l.place.kind") == "block") | (F.col("o.block") < F.col("l.block"))))
+                .groupBy("l.capture_id").agg(F.count(F.lit(1)).alias("near")))
+    far = (late.select(*key, "block", "day").distinct().alias("l")
+               .join(totals.alias("o"),
+                     (F.col("l.region") == F.col("o.region"))
+                     & (F.col("l.report") == F.col("o.report"))
+                     & (F.col("o.block") < F.col("l.block")) & (F.col("o.day") > F.col("l.day")))
+               .groupBy("l.region", "l.report", "l.block", "l.day")
+               .agg(F.sum("captures").alias("far")))
+    overtaken = F.coalesce("near", F.lit(0)) + F.coalesce("far", F.lit(0))
+    return (late.join(near, "capture_id", "left").join(far, [*key, "block", "day"], "left")
+                .select("capture_id", *key, "captured_at", overtaken.alias("overtaken_by"),
+                        F.timestamp_diff("SECOND", F.col("captured_at"), F.col("newest"))
+                        .cast("long").alias("max_lead_seconds")))
 
 
 def voided_cutoffs(captures: DataFrame, history: DataFrame) -> DataFrame:

@@ -217,35 +217,41 @@ def lag_streak_escalations(history: DataFrame, min_snapshots: int = 6) -> DataFr
 
 
 def lag_transitions(history: DataFrame) -> DataFrame:
-    """Stores that started or stopped lagging between consecutive snapshots."""
+    """Stores that started or stopped lagging between consecutive snapshots.
+
+    One window over each store-warehouse pair's own snapshots finds both: a pair
+    started if it missed the snapshot before, and recovered at the snapshot after
+    if it misses that one.
+    """
     norm = normalised(history)
-    seq = snapshot_sequence(norm)
+    feed = Window.partitionBy("region", "feed").orderBy("cut_off")
+    snaps = (norm.select("region", "feed", "cut_off").distinct()
+                 .withColumn("previous", F.lag("cut_off").over(feed))
+                 .withColumn("following", F.lead("cut_off").over(feed)))
     keys = ["region", "feed", "store_code", "warehouse_code"]
-    present = norm.select(*keys, "cut_off").distinct().join(seq, ["region", "feed", "cut_off"])
-    now = present.select(*keys, "seq", F.lit(True).alias("now"))
-    before = present.select(*keys, (F.col("seq") + 1).alias("seq"), F.lit(True).alias("before"))
-    moves = now.join(before, keys + ["seq"], "full_outer")
-    counts = (moves.groupBy("region", "feed", "seq")
-                   .agg(F.count("now").alias("present"),
-                        F.count(F.when(F.col("now") & F.col("before").isNull(), 1))
-                        .alias("started"),
-                        F.count(F.when(F.col("before") & F.col("now").isNull(), 1))
-                        .alias("recovered")))
-    w = Window.partitionBy("region", "feed").orderBy("seq")
-    snaps = seq.withColumn("previous", F.lag("cut_off").over(w)).where(F.col("seq") > 1)
-    return (snaps.join(counts, ["region", "feed", "seq"], "left")
-                 .select("region", "feed", "cut_off", "previous",
-                         F.coalesce("present", F.lit(0)).cast("long").alias("present"),
-                         F.coalesce("started", F.lit(0)).cast("long").alias("started"),
-                         F.coalesce("recovered", F.lit(0)).cast("long").alias("recovered")))
+    pair = Window.partitionBy(*keys).orderBy("cut_off")
+    present = (norm.select(*keys, "cut_off").distinct()
+                   .join(snaps, ["region", "feed", "cut_off"])
+                   .withColumn("started", ~F.lag("cut_off").over(pair).eqNullSafe(F.col("previous")))
+                   .withColumn("stopped", ~F.lead("cut_off").over(pair).eqNullSafe(F.col("following"))))
+
+    def move(cut_off, previous, here, started, recovered):
+        return F.struct(cut_off.alias("cut_off"), previous.alias("previous"),
+                        here.cast("long").alias("present"), started.cast("long").alias("started"),
+                        recovered.cast("long").alias("recovered"))
+    now = move(F.col("cut_off"), F.col("previous"), F.lit(1), F.col("started"), F.lit(0))
+    after = move(F.col("following"), F.col("cut_off"), F.lit(0), F.lit(0), F.lit(1))
+    moves = F.when(F.col("stopped"), F.array(now, after)).otherwise(F.array(now))
+    return (present.select("region", "feed", F.inline(moves))
+                   .where(F.col("previous").isNotNull())
+                   .groupBy("region", "feed", "cut_off", "previous")
+                   .agg(*[F.sum(c).alias(c) for c in ("present", "started", "recovered")]))
 
 
 def history_as_of(history: DataFrame, as_of) -> DataFrame:
     """Rows of the snapshot in force at `as_of` for each region and feed."""
-    norm = normalised(history)
-    t = retention_horizon(as_of, 0)
-    in_force = (norm.where(F.col("cut_off") <= t).groupBy("region", "feed")
-                    .agg(F.max("cut_off").alias("cut_off")))
+    norm = normalised(history).where(F.col("cut_off") <= retention_horizon(as_of, 0))
+    in_force = norm.groupBy("region", "feed").agg(F.max("cut_off").alias("cut_off"))
     return norm.join(in_force, ["region", "feed", "cut_off"], "left_semi").select(*HISTORY_COLS)
 
 

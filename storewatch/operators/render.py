@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storewatch.functions.text import clean_cells, norm_feed
+from storewatch.functions.text import norm_feed
 from storewatch.operators.grid import read_grids
 from storewatch.sources.specs import ReportSpec, spec_lookup
 
@@ -40,7 +40,7 @@ def render_lag_pages(history: DataFrame, specs: dict[str, ReportSpec]) -> DataFr
     `expected` holds each data row's cells in page order (row_no = index + 2,
     after the header row).
     """
-    rows = history.where(F.col("cut_off").isNotNull()).select(
+    rows = history.select(
         "region", norm_feed("feed").alias("feed_key"), "cut_off",
         F.struct("store_code", "warehouse_code", "feed", "trx_ts", "server_ts",
                  "lag_minutes").alias("key"),
@@ -66,13 +66,15 @@ def render_lag_pages(history: DataFrame, specs: dict[str, ReportSpec]) -> DataFr
 def grid_page_roundtrip(history: DataFrame, specs: dict[str, ReportSpec]) -> DataFrame:
     """Per snapshot: rows rendered, rows read back, rows lost or added, cells changed.
 
+    Rows without a cut-off form a page of their own. Stored text that a page
+    cannot carry, such as white space at a cell's edge, counts as changed.
     The expected rows travel with each page through the reader, so every page
     is checked in place by position (no explode, no join back).
     """
     pages = render_lag_pages(history, specs)
     read = read_grids(pages).select(
         "region", "feed", "cut_off",
-        clean_cells_2d(F.col("expected")).alias("want"),
+        F.col("expected").alias("want"),
         F.filter("grid", lambda r: F.size(r) > 0).alias("got"))
     want, got = F.col("want"), F.col("got")
     n_want, n_got = F.size(want), F.size(got)
@@ -95,7 +97,3 @@ def grid_page_roundtrip(history: DataFrame, specs: dict[str, ReportSpec]) -> Dat
     return out.withColumn("ok", (F.col("rows_lost") == 0) & (F.col("rows_added") == 0)
                           & (F.col("cells_changed") == 0))
 
-
-def clean_cells_2d(c: Column) -> Column:
-    """`clean_cells` applied to every row of an array of rows."""
-    return F.transform(c, lambda r: clean_cells(r))

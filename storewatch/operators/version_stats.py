@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storewatch.functions.text import clean_text
+from storewatch.functions.times import day_bounds
 
 
 def tag_devices(pos: DataFrame, kiosk: DataFrame, columns: list[str]) -> DataFrame:
@@ -163,7 +164,8 @@ def lag_and_version_overlap(history: DataFrame, pos: DataFrame) -> DataFrame:
 
 
 def same_day_versions(pos: DataFrame, kiosk: DataFrame, as_of) -> DataFrame:
-    from storewatch.functions.times import loaded_on
+    """Rows of both devices loaded on the calendar day of `as_of`."""
     both = tag_devices(pos, kiosk, ["region", "store_code", "program", "version", "status",
                                     "loaded_at"])
-    return both.where(F.coalesce(loaded_on("loaded_at", as_of), F.lit(False)))
+    start, end = day_bounds(as_of)
+    return both.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))

@@ -1,10 +1,13 @@
 """Estimates, clusters, model and round trip, checked against brute force."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from storewatch import schemas
 from storewatch.operators import recurrence
 from storewatch.plans import insights
 from storewatch.plans.inputs import Inputs
@@ -113,19 +116,38 @@ def test_roundtrip_loses_no_cell(spark, folder):
     assert out.where("not ok").count() == 0
 
 
-def test_recurrence_model_beats_base_rate_on_held_out_snapshots(spark, sf001):
-    history = Inputs(spark, sf001).table("lag_history")
-    obs = recurrence.lag_observations(history).where("label is not null")
-    cut = obs.selectExpr("percentile_approx(unix_micros(cast(cut_off as timestamp)), 0.7)") \
-             .first()[0]
-    train = obs.where(f"unix_micros(cast(cut_off as timestamp)) <= {cut}")
-    test = obs.where(f"unix_micros(cast(cut_off as timestamp)) > {cut}")
-    model = recurrence.fit(train)
-    scored = recurrence.score(test, model).collect()
+def test_roundtrip_reports_cells_that_a_page_cannot_carry(spark, sf001):
+    from storewatch.operators.render import grid_page_roundtrip
+    inputs = Inputs(spark, sf001)
+    at = dt.datetime(2026, 2, 2, 8)
+    # Made-up rows: a padded store code, and a clean one without a cut-off.
+    rows = spark.createDataFrame([(" T1\t", "G1", "MTRAN", at, at, 5, at, "R1"),
+                                  ("T2", "G1", "MTRAN", at, at, 5, None, "R1")], schemas.LAG_HISTORY)
+    got = {r["cut_off"]: (r["rows"], r["cells_changed"], r["ok"])
+           for r in grid_page_roundtrip(rows, inputs.specs).collect()}
+    assert got == {at: (1, 1, False), None: (1, 0, True)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recurrence_model_beats_base_rate_on_held_out_snapshots(spark, scale):
+    import os
+    from tests.conftest import data_root
+    history = Inputs(spark, os.path.join(data_root(), scale)).table("lag_history")
+    obs = recurrence.lag_observations(history).where("label is not null").cache()
+    early = F.col("seq") <= 0.7 * F.col("last_seq")
+    scored = recurrence.score(obs.where(~early), recurrence.fit(obs.where(early))).collect()
+    rate = obs.where(early).agg(F.avg("label")).first()[0]
+    obs.unpersist()
     assert len(scored) > 50
-    acc = sum((r["p_next"] >= 0.5) == (r["label"] == 1) for r in scored) / len(scored)
-    positives = sum(r["label"] for r in scored) / len(scored)
-    assert acc >= max(positives, 1 - positives) - 0.02
+
+    def right(chance):
+        return sum((chance(r) >= 0.5) == (r["label"] == 1) for r in scored)
+
+    def loss(chance):
+        return -sum(math.log(chance(r) if r["label"] == 1 else 1 - chance(r)) for r in scored)
+
+    assert right(lambda r: r["p_next"]) >= right(lambda r: rate)
+    assert loss(lambda r: r["p_next"]) < loss(lambda r: rate)
 
 
 def test_recurrence_scores_current_pairs(spark, sf001):

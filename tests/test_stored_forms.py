@@ -1,5 +1,6 @@
 """Written tables equal the pure results, and reruns do not append twice."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -82,3 +83,71 @@ def test_page_jobs_push_report_filter_to_the_scan(spark, sf001):
     assert scans and all("In(report, [MSTRAN,MTRAN])" in line for line in scans)
     metadata_only = [line for line in scans if "html" not in line.split("ReadSchema")[1]]
     assert metadata_only, "failed polls are found without reading page source"
+
+
+def _snapshot(spark, region, feed, hour, stores):
+    """Made-up history rows of one snapshot."""
+    from storewatch import schemas
+    server = dt.datetime(2026, 2, 2, hour)
+    return spark.createDataFrame(
+        [(s, "G1", feed, None, server, 70, server, region) for s in stores], schemas.LAG_HISTORY)
+
+
+def test_loading_one_snapshot_leaves_its_neighbours(spark, tmp_path):
+    target = str(tmp_path / "h")
+    first = _snapshot(spark, "R1", "MTRAN", 7, ["A", "B"])
+    second = _snapshot(spark, "R1", "MTRAN", 8, ["A"])
+    other = _snapshot(spark, "R2", "MTRAN", 8, ["C"])
+    for load in (first, second, other, second):
+        tables.write_lag_history(load, target, replace_all=False)
+    assert bag(tables.read_lag_history(spark, target)) == bag(first.union(second).union(other))
+    again = _snapshot(spark, "R1", "mtran ", 8, ["D"])
+    tables.write_lag_history(again, target, replace_all=False)
+    assert bag(tables.read_lag_history(spark, target)) == bag(first.union(again).union(other))
+
+
+def test_a_snapshot_without_rows_empties_its_key(spark, tmp_path):
+    target = str(tmp_path / "h")
+    only = _snapshot(spark, "R1", "MTRAN", 7, ["A"])
+    none = only.limit(0)
+    tables.write_lag_history(only, target, replace_all=False)
+    tables.write_lag_history(none, target, replace_all=False, replaced=only)
+    assert tables.read_lag_history(spark, target).count() == 0
+    tables.write_lag_history(only, target, replace_all=False)
+    assert bag(tables.read_lag_history(spark, target)) == bag(only)
+
+
+def test_loading_one_region_leaves_the_others_of_the_day(spark, tmp_path):
+    target = str(tmp_path / "v")
+    cols = ["store_code", "region", "loaded_at"]
+    day = dt.datetime(2026, 2, 2, 9)
+    rows = spark.createDataFrame([("A", "R1", day), ("B", "R2", day)],
+                                 "store_code string, region string, loaded_at timestamp_ntz")
+    tables.write_daily_versions(rows, target, cols)
+    newer = rows.where("region = 'R1'").withColumn("store_code", F.lit("Z"))
+    tables.write_daily_versions(newer, target, cols)
+    got = tables.read_daily_versions(spark, target, cols)
+    assert bag(got) == bag(newer.union(rows.where("region = 'R2'")))
+
+
+def test_append_adds_rows_and_keeps_the_stored_ones(spark, tmp_path):
+    target = str(tmp_path / "a")
+    rows = _snapshot(spark, "R1", "MTRAN", 7, ["A", "B"])
+    tables.append_table(rows, target, partition_by=["region"])
+    tables.append_table(rows.where("store_code = 'A'"), target, partition_by=["region"])
+    back = tables.read_table(spark, target, schema=rows.schema)
+    assert bag(back) == bag(rows.union(rows.where("store_code = 'A'")))
+
+
+def test_daily_and_snapshot_filters_reach_the_scan(spark, sf001):
+    from storewatch.plans import history, versions
+    assert "GreaterThanOrEqual(loaded_at" in _scan_line(versions.same_day_versions(spark, sf001),
+                                                        "pos_versions")
+    scans = _scan_lines(history.history_as_of(spark, sf001), "lag_history")
+    assert scans and all("LessThanOrEqual(cut_off" in line for line in scans)
+
+
+def test_sequence_analyses_scan_the_history_few_times(spark, sf001):
+    from storewatch.plans import history, insights
+    assert len(_scan_lines(history.lag_transitions(spark, sf001), "lag_history")) <= 2
+    assert len(_scan_lines(insights.lag_recurrence_model(spark, sf001), "lag_history")) <= 5
