@@ -43,6 +43,8 @@ FIT_STEPS = 400
 
 # A tokenizer that starts a new word at a space never joins tokens across this place.
 _WORD_START = re.compile(r"(?= \S)")
+# Without this, every space of a text starts a word, and a plain split finds them faster.
+_SPACES = re.compile(r" \s")
 
 
 # How the vocabulary's tokenizer parts a text before it merges bytes.
@@ -50,7 +52,7 @@ _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 
 
 class WordEncoder(dict):
-    """Token ids of words as little-endian 32-bit bytes, encoded once and remembered."""
+    """Token ids of words after a space, as little-endian 32-bit bytes, encoded once and remembered."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -62,12 +64,16 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = array("I", self.tokenize(word)).tobytes()
-        self[word] = ids
+        self[word] = ids = array("I", self.tokenize(" " + word)).tobytes()
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _WORD_START.split(text)))
+        if _SPACES.search(text):
+            first, *words = _WORD_START.split(text)
+            words = [word[1:] for word in words]
+        else:
+            first, *words = text.split(" ")
+        return array("I", self.tokenize(first)).tobytes() + b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(1)
