@@ -9,10 +9,13 @@ whatever is merged first, so each task folds the pages it reads and only the
 small partial wrappers are brought together, also for a host with a third of
 all pages.
 
-Slots are then judged by what the host's pages put there: slots in menus,
-footers and the like, slots of links, and slots with the same text on every
-page are not main text. The wrapper's remaining slots select the blocks of every
-page.
+Main text is chosen by template: the pages of a host that fill the same slots.
+Slots in menus, footers and the like are left out, and an article or main element
+is taken whole. Where a template has neither, slots of links and slots with the same text
+on every page of the host are left out too, and what remains is weighed by the
+text that the host's pages put there. A template without any slot left is judged by
+its own pages alone, so rare templates keep their text on hosts of any size.
+Spark counts slots by host and path, and a page meets only the slots it fills.
 """
 
 from __future__ import annotations
@@ -20,13 +23,14 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storewatch.llm.markup import Block, is_aside, read_blocks
+from storewatch.llm.markup import ASIDE_TAGS, Block, is_aside, read_blocks
 from storewatch.llm.stored import stored
 
 #: Pages that must agree on a slot's text before it counts as part of the template.
@@ -131,27 +135,64 @@ class Element:
             yield from child.slots((*path, name))
 
 
-def main_slots(wrapper: Element) -> list[tuple[str, ...]]:
-    """Paths of the slots that hold the main text."""
-    slots = [(path, slot) for path, slot in wrapper.slots() if not any(map(is_aside, path))]
-    named = [path for path, _ in slots if any(name.split(".")[0] in _MAIN for name in path)]
-    if named:
-        return named
-    slots = [(path, slot) for path, slot in slots if slot.links <= MOST_LINKS * slot.chars
-             and not (slot.pages >= LEAST_PAGES and slot.low == slot.high)]
-    region: tuple[str, ...] = ()
-    while True:  # into the element that holds most of the text, as long as there is one
-        held: dict[str, int] = defaultdict(int)
-        for path, slot in slots:
-            if len(path) > len(region) + 1 and path[:len(region)] == region:
-                held[path[len(region)]] += slot.chars
-        total = sum(slot.chars for path, slot in slots if path[:len(region)] == region)
+Path = tuple[str, ...]
+
+
+def _tag(name: str) -> str:
+    return name.partition(".")[0]
+
+
+def _text_paths(chars: dict[Path, int]) -> list[Path]:
+    """Paths outside menus, footers and the like.
+
+    A box around the main element, or around the article with the most text, is
+    layout, whatever words its names hold.
+    """
+    held: dict[str, dict[Path, int]] = {tag: defaultdict(int) for tag in _MAIN}
+    for path, size in chars.items():
+        tags = [_tag(name) for name in path]
+        for tag in _MAIN:
+            if tag in tags and ASIDE_TAGS.isdisjoint(tags[:tags.index(tag)]):
+                held[tag][path[:tags.index(tag)]] += size
+    around = held["main"] or held["article"]
+    layout = max(around, key=around.get, default=())
+    return [path for path in chars if not any(
+        is_aside(name) and (_tag(name) in ASIDE_TAGS or path[:i + 1] != layout[:i + 1])
+        for i, name in enumerate(path))]
+
+
+def _region(weights: dict[Path, float]) -> set[Path]:
+    """Paths in the innermost element that holds most of the text."""
+    region: Path = ()
+    while True:
+        inside = {path: weight for path, weight in weights.items() if path[:len(region)] == region}
+        held: dict[str, float] = defaultdict(float)
+        for path, weight in inside.items():
+            if len(path) > len(region) + 1:
+                held[path[len(region)]] += weight
         inner = max(held, key=held.get, default=None)
-        if inner is None or held[inner] < MAIN_SHARE * total:
-            return [path for path, _ in slots if path[:len(region)] == region]
+        if inner is None or held[inner] < MAIN_SHARE * sum(inside.values()):
+            return set(inside)
         region = (*region, inner)
 
 
+def main_paths(slots: dict[Path, dict]) -> set[Path]:
+    """Paths of a template's slots that hold its main text.
+
+    `chars` and `links` of a slot count the template's own pages; `all_pages`,
+    `all_chars`, `all_links` and `same` tell what all pages of the host have there.
+    """
+    paths = _text_paths({path: slot["chars"] for path, slot in slots.items()})
+    named = {path for path in paths if any(_tag(name) in _MAIN for name in path)}
+    if named:
+        return named
+    shared = {path: slots[path]["all_chars"] / slots[path]["all_pages"] for path in paths
+              if slots[path]["all_links"] <= MOST_LINKS * slots[path]["all_chars"]
+              and not (slots[path]["all_pages"] >= LEAST_PAGES and slots[path]["same"])}
+    return _region(shared or {path: slots[path]["chars"] for path in paths
+                              if slots[path]["links"] <= MOST_LINKS * slots[path]["chars"]})
+
+
 _PARTIAL = pa.schema([("host", pa.string()), ("wrapper", pa.string())])
 
 
@@ -177,7 +218,7 @@ def host_of(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, expression, slots): the wrapper of each host and the paths of its main text."""
+    """(host, expression): the wrapper of each host."""
 
     def join(parts: pa.Array) -> pa.Array:
         rows = []
@@ -185,12 +226,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             wrapper = Element.load(json.loads(mine[0]))
             for part in mine[1:]:
                 wrapper.align(Element.load(json.loads(part)))
-            rows.append({"whole": json.dumps(wrapper.dump()), "expression": wrapper.expression(),
-                         "slots": ["/".join(path) for path in main_slots(wrapper)]})
-        return pa.array(rows, pa.struct([("whole", pa.string()), ("expression", pa.string()),
-                                         ("slots", pa.list_(pa.string()))]))
+            rows.append({"whole": json.dumps(wrapper.dump()), "expression": wrapper.expression()})
+        return pa.array(rows, pa.struct([("whole", pa.string()), ("expression", pa.string())]))
 
-    joined = F.arrow_udf(join, "whole string, expression string, slots array<string>")
+    joined = F.arrow_udf(join, "whole string, expression string")
     parts = pages.select(host_of(F.col("url")).alias("host"), "html").mapInArrow(
         _fold, "host string, wrapper string")
     # Partial wrappers meet in two steps, so no task gets those of every batch of a large host.
@@ -198,31 +237,96 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                    .groupBy("host", "salt").agg(F.sort_array(F.collect_list("wrapper")).alias("parts"))
                    .select("host", joined("parts")["whole"].alias("wrapper")))
     return (salted.groupBy("host").agg(F.sort_array(F.collect_list("wrapper")).alias("parts"))
-                  .select("host", joined("parts").alias("w"))
-                  .select("host", "w.expression", "w.slots"))
+                  .select("host", joined("parts")["expression"].alias("expression")))
+
+
+_SLOT = pa.struct([("path", pa.string()), ("chars", pa.int64()), ("links", pa.int64()),
+                   ("low", pa.int64()), ("high", pa.int64())])
+_FILLED = pa.struct([("template", pa.int64()), ("slots", pa.list_(_SLOT))])
+_TEXTS = pa.struct([("template", pa.int64()),
+                    ("blocks", pa.list_(pa.struct([("slot", pa.int32()), ("text", pa.string())])))])
+
+
+def _places(blocks: list[Block]) -> tuple[int, dict[Path, int]]:
+    """Number of the template that the blocks fill, and its slots in order."""
+    places = {path: i for i, path in enumerate(sorted({block.path for block in blocks}))}
+    name = "\n".join(map(" ".join, places)).encode("utf-8", "replace")
+    return int.from_bytes(blake2b(name, digest_size=8).digest(), "big", signed=True), places
+
+
+def _filled(html: pa.Array) -> pa.Array:
+    """Template of each page, and what the page puts into its slots."""
+    out = []
+    for page in html:
+        blocks = read_blocks(page.as_py() or "")
+        template, places = _places(blocks)
+        slots = [{"path": " ".join(path), "chars": 0, "links": 0, "low": 2**32, "high": -1} for path in places]
+        for block in blocks:
+            slot, code = slots[places[block.path]], crc32(block.text.encode())
+            slot["chars"] += len(block.text)
+            slot["links"] += block.link_chars
+            slot["low"], slot["high"] = min(slot["low"], code), max(slot["high"], code)
+        out.append({"template": template, "slots": slots})
+    return pa.array(out, _FILLED)
+
+
+def _texts(html: pa.Array) -> pa.Array:
+    """Template of each page, and its texts with the slots they fill."""
+    out = []
+    for page in html:
+        blocks = read_blocks(page.as_py() or "")
+        template, places = _places(blocks)
+        out.append({"template": template,
+                    "blocks": [{"slot": places[block.path], "text": block.text} for block in blocks]})
+    return pa.array(out, _TEXTS)
+
+
+def _chosen(templates: pa.Array) -> pa.Array:
+    """Per slot of a template, whether it holds main text."""
+    out = []
+    for slots in templates.to_pylist():
+        paths = [tuple(slot["path"].split(" ")) if slot["path"] else () for slot in slots]
+        main = main_paths(dict(zip(paths, slots)))
+        out.append([path in main for path in paths])
+    return pa.array(out, pa.list_(pa.bool_()))
+
+
+def _count_slots(slots: DataFrame, *by: str) -> DataFrame:
+    return slots.groupBy(*by).agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"),
+                                  F.sum("links").alias("links"), F.min("low").alias("low"),
+                                  F.max("high").alias("high"))
+
+
+def main_slots(pages: DataFrame) -> DataFrame:
+    """(host, template, main): per slot of each template of a host, whether it holds main text."""
+    read = F.arrow_udf(_filled, "template long, slots array<struct<path: string, chars: long, links: long, "
+                                "low: long, high: long>>")
+    filled = (pages.select(host_of(F.col("url")).alias("host"), read("html").alias("page"))
+                   .select("host", "page.template", F.posexplode("page.slots").alias("slot", "found"))
+                   .select("host", "template", "slot", "found.*", F.lit(1).alias("pages")))
+    slots = stored(_count_slots(filled, "host", "template", "slot", "path"), "slots")
+    shared = _count_slots(slots, "host", "path").select(
+        "host", "path", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"),
+        F.col("links").alias("all_links"), (F.col("low") == F.col("high")).alias("same"))
+    known = F.struct("slot", "path", "chars", "links", "all_pages", "all_chars", "all_links", "same")
+    return (slots.join(shared, ["host", "path"]).groupBy("host", "template")
+                 .agg(F.sort_array(F.collect_list(known)).alias("slots"))
+                 .select("host", "template", F.arrow_udf(_chosen, "array<boolean>")("slots").alias("main")))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) of every row of `pages`.
 
     Null and empty pages, and pages without main text, have empty text. Pages
-    without a usable address share one wrapper. Repeated rows are extracted one
+    without a usable address count as one host. Repeated rows are extracted one
     by one; extra columns are ignored.
     """
     pages = pages.select("page_id", "url", "html")
-    wrappers = stored(infer_wrappers(pages).select(F.col("host").alias("wrapped"), "slots"), "wrappers")
-
-    @F.arrow_udf("string")
-    def extract(html: pa.Array, slots: pa.Array) -> pa.Array:
-        chosen: dict[tuple, frozenset] = {}
-        out = []
-        for page, mine in zip(html, slots):
-            key = tuple(mine.as_py() or ())
-            main = chosen.setdefault(key, frozenset(key))
-            out.append(" ".join(block.text for block in read_blocks(page.as_py() or "")
-                                if "/".join(block.path) in main))
-        return pa.array(out, pa.string())
-
-    found = pages.join(wrappers, host_of(F.col("url")) == F.col("wrapped"), "left")
-    return (found.select("page_id", "url", extract("html", "slots").alias("text"))
+    main = stored(main_slots(pages).select(F.xxhash64("host", "template").alias("known"), "main"), "templates")
+    read = F.arrow_udf(_texts, "template long, blocks array<struct<slot: int, text: string>>")
+    texts = (pages.select("page_id", "url", host_of(F.col("url")).alias("host"), read("html").alias("page"))
+                  .select("page_id", "url", F.xxhash64("host", "page.template").alias("key"), "page.blocks"))
+    kept = F.filter("blocks", lambda block: F.get("main", block["slot"]))
+    return (texts.join(main, F.col("key") == F.col("known"), "left")
+                 .select("page_id", "url", F.coalesce(F.array_join(kept["text"], " "), F.lit("")).alias("text"))
                  .withColumn("n_chars", F.length("text").cast("long")))

@@ -28,6 +28,26 @@ def test_main_text(spark):
     assert main_text(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_every_template_of_a_host_keeps_its_text(spark):
+    news = "<body><article><p>News {0} of the day</p></article></body>"
+    shop = "<body><div class='goods'><p>Lamp {0} with a long and warm description</p></div></body>"
+    boxed = "<body><div class='content-sidebar-wrap'><main><p>Boxed {0}</p></main><div class='sidebar'>Side</div></div></body>"
+    rows = [(i, "http://mixed.example/", news.format(i), None) for i in range(20)]
+    rows += [(100 + i, "http://mixed.example/", shop.format(i), None) for i in range(2)]
+    rows += [(200 + i, "http://mixed.example/", boxed.format(i), None) for i in range(2)]
+    most = "<body><div class='story'><p>Story {0} " + "goes on and on " * 20 + "</p></div></body>"
+    rows += [(300 + i, "http://plain.example/", most.format(i), None) for i in range(9)]
+    rows += [(400, "http://plain.example/", shop.format(400), None)]
+    rows += [(500 + i, "http://copies.example/", shop.format(0), None) for i in range(6)]
+    got = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[3] == "News 3 of the day"
+    assert got[101] == "Lamp 1 with a long and warm description"
+    assert got[201] == "Boxed 1"
+    assert got[301].startswith("Story 1 goes on")
+    assert got[400] == "Lamp 400 with a long and warm description"
+    assert got[505] == "Lamp 0 with a long and warm description"
+
+
 def test_alignment_makes_optional_and_repeated_elements(spark):
     pages = ["<article><h1>a</h1><p>b</p></article>", "<article><p>c</p><p>d</p></article>",
              "<article><h1>a</h1><p>b</p><ul><li>x</ul></article>"]
