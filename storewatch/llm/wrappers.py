@@ -15,7 +15,10 @@ is taken whole. Where a template has neither, slots of links and slots with the
 on every page of the host are left out too, and what remains is weighed by the
 text that the host's pages put there. A template without any slot left is judged by
 its own pages alone, so rare templates keep their text on hosts of any size.
-Spark counts slots by host and path, and a page meets only the slots it fills.
+Spark counts slots by host and path, and a page meets only the slots it fills,
+so names made for a single page, such as a heading's id, cost no more than
+that page. Slots that differ in such names alone are compared as one when text that
+every page repeats is looked for.
 """
 
 from __future__ import annotations
@@ -180,7 +183,7 @@ def main_paths(slots: dict[Path, dict]) -> set[Path]:
     """Paths of a template's slots that hold its main text.
 
     `chars` and `links` of a slot count the template's own pages; `all_pages`,
-    `all_chars`, `all_links` and `same` tell what all pages of the host have there.
+    `all_chars` and `all_links` all pages of the host. `fixed` slots have the same text on every page.
     """
     paths = _text_paths({path: slot["chars"] for path, slot in slots.items()})
     named = {path for path in paths if any(_tag(name) in _MAIN for name in path)}
@@ -188,7 +191,7 @@ def main_paths(slots: dict[Path, dict]) -> set[Path]:
         return named
     shared = {path: slots[path]["all_chars"] / slots[path]["all_pages"] for path in paths
               if slots[path]["all_links"] <= MOST_LINKS * slots[path]["all_chars"]
-              and not (slots[path]["all_pages"] >= LEAST_PAGES and slots[path]["same"])}
+              and not slots[path]["fixed"]}
     return _region(shared or {path: slots[path]["chars"] for path in paths
                               if slots[path]["links"] <= MOST_LINKS * slots[path]["chars"]})
 
@@ -292,23 +295,58 @@ def _chosen(templates: pa.Array) -> pa.Array:
 
 
 def _count_slots(slots: DataFrame, *by: str) -> DataFrame:
-    return slots.groupBy(*by).agg(F.sum("pages").alias("pages"), F.sum("chars").alias("chars"),
-                                  F.sum("links").alias("links"), F.min("low").alias("low"),
-                                  F.max("high").alias("high"))
+    return slots.groupBy(*by).agg(
+        F.sum("pages").alias("pages"), F.sum("chars").alias("chars"), F.sum("links").alias("links"),
+        F.min("low").alias("low"), F.max("high").alias("high"),
+        F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def _words(name: Column) -> Column:
+    """Class, id and role names of an element."""
+    return F.filter(F.split(name, r"\."), lambda _, i: i > 0)
+
+
+def fixed_slots(slots: DataFrame) -> DataFrame:
+    """(host, path, fixed): whether a slot has the same text on every page of its host.
+
+    `slots` has one row per host and path. Names that only one page has are
+    left out of the comparison.
+    """
+    named = slots.select("host", "path", "first", "last", F.explode(F.array_distinct(
+        F.flatten(F.transform(F.split("path", " "), _words)))).alias("word"))
+    single = (named.groupBy("host", "word").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+                   .where("first = last").select("host", "word"))
+    single = named.join(single, ["host", "word"]).groupBy("host", "path").agg(F.collect_set("word").alias("single"))
+
+    def form(name: Column) -> Column:
+        shared = F.array_except(_words(name), "single")
+        return F.concat_ws(".", F.substring_index(name, ".", 1), shared,
+                           F.when(F.size(shared) < F.size(_words(name)), "*"))
+
+    forms = slots.join(single, ["host", "path"], "left").withColumn("form", F.when(
+        F.col("single").isNull(), F.col("path")).otherwise(F.array_join(F.transform(F.split("path", " "), form), " ")))
+    # A path with a name of a single page counts as that page, however many such paths the page has.
+    pages = F.when(F.count("single") > 0, F.count_distinct("first")).otherwise(F.sum("pages"))
+    fixed = forms.groupBy("host", "form").agg(
+        ((pages >= LEAST_PAGES) & (F.min("low") == F.max("high"))).alias("fixed"))
+    return forms.select("host", "path", "form").join(fixed, ["host", "form"]).select("host", "path", "fixed")
 
 
 def main_slots(pages: DataFrame) -> DataFrame:
     """(host, template, main): per slot of each template of a host, whether it holds main text."""
     read = F.arrow_udf(_filled, "template long, slots array<struct<path: string, chars: long, links: long, "
                                 "low: long, high: long>>")
-    filled = (pages.select(host_of(F.col("url")).alias("host"), read("html").alias("page"))
-                   .select("host", "page.template", F.posexplode("page.slots").alias("slot", "found"))
-                   .select("host", "template", "slot", "found.*", F.lit(1).alias("pages")))
+    filled = (pages.select(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("first"),
+                           read("html").alias("page"))
+                   .select("host", "first", "page.template", F.posexplode("page.slots").alias("slot", "found"))
+                   .select("host", "template", "slot", "found.*", "first", F.col("first").alias("last"),
+                           F.lit(1).alias("pages")))
     slots = stored(_count_slots(filled, "host", "template", "slot", "path"), "slots")
-    shared = _count_slots(slots, "host", "path").select(
+    shared = stored(_count_slots(slots, "host", "path"), "shared-slots")
+    shared = shared.join(fixed_slots(shared), ["host", "path"]).select(
         "host", "path", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"),
-        F.col("links").alias("all_links"), (F.col("low") == F.col("high")).alias("same"))
-    known = F.struct("slot", "path", "chars", "links", "all_pages", "all_chars", "all_links", "same")
+        F.col("links").alias("all_links"), "fixed")
+    known = F.struct("slot", "path", "chars", "links", "all_pages", "all_chars", "all_links", "fixed")
     return (slots.join(shared, ["host", "path"]).groupBy("host", "template")
                  .agg(F.sort_array(F.collect_list(known)).alias("slots"))
                  .select("host", "template", F.arrow_udf(_chosen, "array<boolean>")("slots").alias("main")))

@@ -1,7 +1,7 @@
 """Main text of made-up pages with and without telling element names."""
 
 from storewatch.llm.markup import read_blocks
-from storewatch.llm.wrappers import Element, infer_wrappers, main_text
+from storewatch.llm.wrappers import Element, infer_wrappers, main_slots, main_text
 
 SCHEMA = "page_id long, url string, html string, wrapped string"
 
@@ -48,6 +48,17 @@ def test_every_template_of_a_host_keeps_its_text(spark):
     assert got[505] == "Lamp 0 with a long and warm description"
 
 
+def test_names_of_single_pages_are_no_part_of_the_template(spark):
+    names = [a + b for a in "abcdef" for b in "uvwxyz"]
+    page = ("<body><div id='on-{0}'><h2 id='{0}-one'>On {0}</h2><p>All about {0} and what it is good for.</p>"
+            "<div>Printed on paper from our own mill</div></div></body>")
+    rows = [(i, "http://slugs.example/", page.format(name), None) for i, name in enumerate(names)]
+    pages = spark.createDataFrame(rows, SCHEMA)
+    got = {r["page_id"]: r["text"] for r in main_text(pages).collect()}
+    assert got == {i: f"On {name} All about {name} and what it is good for." for i, name in enumerate(names)}
+    assert {len(r["main"]) for r in main_slots(pages).collect()} == {3}  # its own slots, not the host's
+
+
 def test_alignment_makes_optional_and_repeated_elements(spark):
     pages = ["<article><h1>a</h1><p>b</p></article>", "<article><p>c</p><p>d</p></article>",
              "<article><h1>a</h1><p>b</p><ul><li>x</ul></article>"]
