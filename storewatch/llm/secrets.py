@@ -5,8 +5,9 @@ or more key characters, slides a window over it and measures the Shannon
 entropy of the characters inside. Entering and leaving characters update the
 counts, so a run costs time in proportion to its length. Hexadecimal runs hold
 fewer distinct characters than other keys and have a lower threshold. Windows
-over the threshold merge into one span; runs on the allow-list, such as
-identifiers of known shape, placeholders and plain words, are passed over.
+over the threshold merge into one span. Only such a span is then held against the
+allow-list: identifiers of known shape, placeholders and plain words are passed
+over, but not a key that merely stands beside one.
 """
 
 from __future__ import annotations
@@ -32,14 +33,20 @@ WINDOW = 20
 THRESHOLDS = {"hex": 3.0, "key": 3.7}
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 _HEX_ONLY = re.compile(r"[0-9a-fA-F]+")
-#: Candidates that are not secrets, matched from their first to their last character.
+#: What is not a secret; a random stretch inside a match is passed over.
 ALLOWED = (
-    r"[^0-9]*",                                                      # words, however long
-    r"[0-9=_+/-]*",                                                  # numbers and rules
-    r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
-    r"sha(1|256|384|512)-.*",                                        # integrity hashes
-    r"(?i:.*(example|placeholder|changeme|xxxx).*)",
+    r"[0-9=_+/-]+",                                                  # numbers and rules
+    r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}(?![0-9a-fA-F])",
+    # integrity hashes, in hexadecimal or base64
+    r"sha1-(?:[0-9a-fA-F]{40}|[A-Za-z0-9+/]{27}=?)(?![A-Za-z0-9])",
+    r"sha256-(?:[0-9a-fA-F]{64}|[A-Za-z0-9+/]{43}=?)(?![A-Za-z0-9])",
+    r"sha384-(?:[0-9a-fA-F]{96}|[A-Za-z0-9+/]{64})(?![A-Za-z0-9])",
+    r"sha512-(?:[0-9a-fA-F]{128}|[A-Za-z0-9+/]{86}={0,2})(?![A-Za-z0-9])",
 )
+PLACEHOLDER = re.compile(r"example|placeholder|changeme|xxxx", re.IGNORECASE)
+_WORD = r"(?:[A-Z]?[a-z]+|[A-Z]+)"
+_WORDS_BESIDE = re.compile(rf"\A(?:{_WORD}[/=_+-]+)+|(?:[/=_+-]+{_WORD})+\Z")
+_PARTS = re.compile(_WORD)
 
 _PLOGP = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
 
@@ -69,17 +76,38 @@ def random_stretches(run: str, threshold: float, window: int = WINDOW) -> list[t
     return out
 
 
-def find_secrets(text: str, allowed: re.Pattern) -> list[Span]:
+def is_wording(run: str) -> bool:
+    """Whether a run without digits reads like words: with vowels, and capitals only where words start."""
+    letters = sum(map(str.isalpha, run))
+    if any(map(str.isdigit, run)):
+        return False
+    capitals = len(_PARTS.findall(run)) - len(re.findall("[A-Za-z]+", run))
+    return 5 * capitals <= letters <= 5 * len(re.findall("[aeiouy]", run, re.IGNORECASE))
+
+
+def is_placeholder(run: str, threshold: float) -> bool:
+    """Whether a random run is made up for show, rather than a key beside such a word."""
+    if not PLACEHOLDER.search(run):
+        return False
+    key = _WORDS_BESIDE.sub("", run)
+    return bool(PLACEHOLDER.search(key)) or not random_stretches(key, threshold)
+
+
+def find_secrets(text: str, allowed: list[re.Pattern]) -> list[Span]:
     """All spans of one text by start, then kind in the order of `KINDS`."""
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = [(a, b) for _, a, b in spans]
     for run in CANDIDATE.finditer(text):
-        if allowed.fullmatch(run[0]):
-            continue
-        kind = "hex" if _HEX_ONLY.fullmatch(run[0]) else "key"
-        for a, b in random_stretches(run[0], THRESHOLDS[kind]):
+        threshold = THRESHOLDS["hex" if _HEX_ONLY.fullmatch(run[0]) else "key"]
+        stretches = random_stretches(run[0], threshold)
+        passed = [m.span() for pattern in allowed for m in pattern.finditer(run[0])] if stretches else []
+        for a, b in stretches:
+            found = run[0][a:b]
+            if (any(x <= a and b <= y for x, y in passed) or is_wording(found)
+                    or is_placeholder(found, threshold)):
+                continue
             a, b = a + run.start(), b + run.start()
             if not any(x <= a and b <= y for x, y in known):
                 spans.append(("entropy", a, b))
@@ -91,8 +119,8 @@ def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
 
     An `entropy` span lying inside a span of another kind is not repeated.
     """
-    pattern = re.compile("|".join(f"(?:{p})" for p in allowed) or r"(?!)")
-    return span_column(text, lambda value: find_secrets(value, pattern))
+    patterns = [re.compile(p) for p in allowed]
+    return span_column(text, lambda value: find_secrets(value, patterns))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
