@@ -8,7 +8,8 @@ threshold) * n) of them, hence of its smallest hash values, one more than that,
 at least one occurs in every document that contains it. Items are grouped by
 size into powers of two, and each size class keeps as many smallest values as
 its largest member needs. Documents that hit a kept value are verified against
-the item's actual shingles.
+the item's actual shingles. An item too short for a shingle is its own only one,
+sought among the document's word runs of that length.
 
 The items are the query set. They go to the tasks in blocks of a bounded number
 of shingles, so neither the driver nor a broadcast grows with the benchmark;
@@ -87,14 +88,35 @@ class ItemIndex:
         return pa.array(out, pa.list_(_HIT))
 
 
+def index_items(items: list[tuple[int, str]], threshold: float, size: int) -> list[ItemIndex]:
+    """An index for items of at least `size` words, and one for each smaller number of words."""
+    counts = np.diff(Words(pa.array([text for _, text in items], pa.string())).bounds)
+    by_size: dict[int, list[tuple[int, str]]] = {}
+    for item, words in zip(items, counts.tolist()):
+        if words:
+            by_size.setdefault(min(words, size), []).append(item)
+    return [ItemIndex(found, threshold, words) for words, found in sorted(by_size.items())]
+
+
+def search_all(indexes: list[ItemIndex], part: pa.Array) -> pa.Array:
+    """Per text, the items of all `indexes` that it contains, by item id."""
+    if len(indexes) == 1:
+        return indexes[0].search(part)
+    hits: list[list[dict]] = [[] for _ in range(len(part))]
+    for index in indexes:
+        for mine, found in zip(hits, index.search(part).to_pylist()):
+            mine += found
+    return pa.array([sorted(mine, key=lambda hit: hit["item_id"]) for mine in hits], pa.list_(_HIT))
+
+
 def _search(block: list[tuple[int, str]], text: Column, threshold: float, size: int) -> Column:
-    indexes: list[ItemIndex] = []
+    indexes: list[list[ItemIndex]] = []
 
     @F.arrow_udf("array<struct<item_id: long, n_shingles: long, n_found: long>>")
     def contained(texts: pa.Array) -> pa.Array:
         if not indexes:
-            indexes.append(ItemIndex(block, threshold, size))
-        return by_slice(texts, indexes[0].search, pa.list_(_HIT))
+            indexes.append(index_items(block, threshold, size))
+        return by_slice(texts, lambda part: search_all(indexes[0], part), pa.list_(_HIT))
 
     return contained(text)
 
@@ -103,9 +125,10 @@ def contained_items(text: Column, items: DataFrame, threshold: float = THRESHOLD
                     shingle_words: int = SHINGLE_WORDS) -> Column:
     """Column with the benchmark items that each text contains: id, shingles, shingles found.
 
-    `items` has `item_id` and `text`. Items without an id or with fewer than
-    `shingle_words` words, and null or empty texts, match nothing. An item that
-    is repeated is reported once per row of `items`.
+    `items` has `item_id` and `text`. Items without an id or without words, and
+    null or empty texts, match nothing. An item of fewer than `shingle_words` words
+    has its whole word sequence as its only shingle. An item that is repeated is
+    reported once per row of `items`.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where(
         F.col("item_id").isNotNull() & F.col("text").isNotNull())

@@ -113,3 +113,12 @@ def test_leaks_are_found_inside_long_texts(spark):
     assert clean.count() == len(texts) - 3
     assert contaminated(docs, table.where("false")).count() == 0
     assert contaminated(empty(spark), table).count() == 0
+
+
+def test_items_shorter_than_a_shingle_are_found_word_for_word(spark):
+    table = spark.createDataFrame([(1, "Zanzibar"), (2, "purple  whale sings loud"), (3, " "), (4, "one two three four five")],
+                                  "item_id long, text string")
+    docs = documents(spark, [(1, None), (2, "In zanzibar a purple whale\nsings loud"), (3, "whale purple sings loud"),
+                             (4, "purple whale"), (5, "so one two three four five zanzibar")])
+    found = contaminated(docs, table).select("doc_id", "item_id", "n_shingles", "n_found").collect()
+    assert sorted(map(tuple, found)) == [(2, 1, 1, 1), (2, 2, 1, 1), (5, 1, 1, 1), (5, 4, 1, 1)]
