@@ -1,4 +1,4 @@
-"""Main text of web pages, by wrappers inferred from the pages of each host.
+"""Main text of web pages, and the wrapper that the pages of a host share.
 
 A wrapper is a union-free regular expression over the elements of a host's
 pages. It starts as one page and is aligned with the next: elements that only
@@ -9,7 +9,7 @@ whatever is merged first, so each task folds the pages it reads and only the
 small partial wrappers are brought together, also for a host with a third of
 all pages.
 
-Main text is chosen by template: the pages of a host that fill the same slots.
+Main text needs no wrapper. It is chosen by template: the pages of a host that fill the same slots.
 Slots in menus, footers and the like are left out, and an article or main element
 is taken whole. Where a template has neither, slots of links and slots with the same text
 on every page of the host are left out too, and what remains is weighed by the
