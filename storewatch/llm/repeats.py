@@ -2,7 +2,7 @@
 
 A byte goes if some string of `LENGTH` bytes covering it also starts in a
 document with a smaller id. That is a question about the order of suffixes, and
-it is answered by prefix doubling: positions are ranked by a short prefix,
+it is answered by growing prefixes: positions are ranked by a short prefix,
 those with a rank of their own leave, and the others are ranked again by a
 longer one, until each is unique or known to match over the whole length.
 
