@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storewatch.llm.decontaminate import contaminated
+from storewatch.llm.divergence import source_divergence
 from storewatch.llm.line_rules import learn_lines, rule_report
+from storewatch.llm.minhash import near_duplicate_sets
 from storewatch.llm.packing import pack_documents
 from storewatch.llm.personal import personal_report
 from storewatch.llm.quality import learn_quality, quality_report
@@ -70,3 +72,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score and verdict of every document."""
     docs = load_table(spark, folder, "documents")
     return quality_report(docs, learn_quality(docs, load_table(spark, folder, "labels")))
+
+
+def near_duplicate_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document by shared word shingles, and whether it stays."""
+    found = near_duplicate_sets(load_table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def source_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language stand apart, and by which terms."""
+    return source_divergence(load_table(spark, folder, "documents"))
