@@ -8,8 +8,9 @@ bins make a band; 28 bands let a pair at the limit slip through with a
 probability of 15 in a million.
 
 Texts with equal sets count as one node from the start. Nodes that share a band
-lie in one bucket, and a bucket proposes the links of a star around its least
-node, not all its pairs. Every proposed link is confirmed on the full sets.
+lie in one bucket, and a bucket proposes the links of a star, not all its pairs.
+The center is the node that shares most buckets with others: of many edited
+copies, the one nearest to all. Every proposed link is confirmed on the full sets.
 A bucket whose nodes are not all connected by then is looked at again: up to
 `SMALL_BUCKET` nodes, all its open pairs are tried; beyond that, it forms stars
 around other centers, round after round, until a round adds no link.
@@ -36,7 +37,7 @@ BINS = BANDS * ROWS
 #: Buckets of up to so many nodes try all pairs that the first star left open.
 SMALL_BUCKET = 8
 #: Stars that a larger open bucket forms in one round.
-CENTERS = 4
+CENTERS = 2
 #: Pairs of texts compared at a time.
 PAIRS = 256
 
@@ -150,10 +151,12 @@ def _pairs(members: DataFrame, centers: DataFrame) -> DataFrame:
 def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Confirmed links (a, b) that connect all similar nodes; `nodes` has (node, size, bands)."""
     banded = nodes.select("node", "size", F.col("node").alias("part"), F.explode("bands").alias("key"))
-    least = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("node", "size", "part")).alias("c"))
-    least = stored(least.where(F.col("n") > 1), "buckets")
-    members = stored(banded.join(least.select("key", "n"), "key"), "members")
-    links = found = _confirmed(_pairs(members, least.select("key", "c.*")), texts)
+    shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    members = stored(banded.join(shared, "key"), "members")
+    known = members.groupBy("node").agg(F.count(F.lit(1)).alias("buckets"))
+    centers = members.join(known, "node").groupBy("key").agg(
+        F.max_by(F.struct("node", "size", "part"), F.struct("buckets", -F.col("node"))).alias("c"))
+    links = found = _confirmed(_pairs(members, centers.select("key", "c.*")), texts)
     turn = 0
     while not found.isEmpty():
         parts = connected_components(links).withColumnRenamed("node", "known")
