@@ -2,7 +2,7 @@
 
 A small reader for whole pages, also broken ones: unclosed elements end with
 their parent, stray end tags are ignored, a page that stops short keeps what it
-has. Formatting inside a line, such as bold text or links, does not part blocks.
+has but for a tag cut in two. Formatting inside a line, such as bold text or links, does not part blocks.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from html import unescape
 from typing import NamedTuple
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)"""
-                  r"""((?:[^>"']|"[^"]*"|'[^']*'|["'])*)>""", re.DOTALL)
+                  r"""((?:[^>"']|"[^"]*"|'[^']*'|["'])*+)>|<[/!?a-zA-Z][^>]*\Z""", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
@@ -96,6 +96,9 @@ def read_blocks(page: str) -> list[Block]:
         if name == "br":
             pieces.append(" ")
             continue
+        if name == "hr":
+            flush()
+            continue
         full = element_name(name, tag[3])
         if name in _VOID or name in _INLINE and not is_aside(full):
             continue

@@ -1,5 +1,7 @@
 """Main text of made-up pages with and without telling element names."""
 
+import time
+
 from storewatch.llm.markup import read_blocks
 from storewatch.llm.wrappers import Element, infer_wrappers, main_slots, main_text
 
@@ -76,3 +78,17 @@ def test_order_of_alignment_does_not_change_what_is_covered():
             wrapper.align(Element.of(parts[i]))
         found.add(frozenset(path for path, _ in wrapper.slots()))
     assert found == {frozenset({("p",), ("h2",), ("h3",)})}
+
+
+def test_pages_cut_anywhere_are_read_quickly():
+    page = "<body><p>Begin</p><div " + " ".join(f"data-a{i}='{i}>' b=\"x\"" for i in range(40)) + ">end</div>"
+    start = time.perf_counter()
+    for end in range(len(page)):
+        read_blocks(page[:end])
+    assert time.perf_counter() - start < 20
+    assert [b.text for b in read_blocks("<p>whole</p><div class='a' id")] == ["whole"]
+
+
+def test_a_rule_parts_blocks():
+    assert [b.text for b in read_blocks("<div>one<hr>two</div>")] == ["one", "two"]
+    assert [b.text for b in read_blocks("a < b and c > d")] == ["a < b and c > d"]
