@@ -35,8 +35,10 @@ from storewatch.session import checkpoint_root
 
 CAPACITY = 2048
 SEPARATOR_ID = 0
-#: Word encodings that a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+#: Word encodings that a task remembers before it starts anew, and the longest words among them.
+REMEMBERED_WORDS, REMEMBERED_CHARS = 400_000, 32
+#: Strings that the vocabulary reads as one token wherever they occur, and their ids.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 #: Partner lengths tried for each length when patterns are enumerated.
 PARTNERS = 12
 FIT_STEPS = 400
@@ -45,6 +47,7 @@ FIT_STEPS = 400
 _WORD_START = re.compile(r"(?= \S)")
 # Without this, every space of a text starts a word, and a plain split finds them faster.
 _SPACES = re.compile(r" \s")
+_ADDED = re.compile("(" + "|".join(map(re.escape, ADDED_TOKENS)) + ")")
 
 
 # How the vocabulary's tokenizer parts a text before it merges bytes.
@@ -62,12 +65,21 @@ class WordEncoder(dict):
                                           special_tokens={}).encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids = array("I", self.tokenize(" " + word)).tobytes()
+        ids = array("I", self.tokenize(" " + word)).tobytes()
+        if len(word) <= REMEMBERED_CHARS:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
+        """Ids of a whole text; an added token parts it, and what lies between is encoded on its own."""
+        if not _ADDED.search(text):
+            return self._encode_plain(text)
+        return b"".join(array("I", [ADDED_TOKENS[part]]).tobytes() if part in ADDED_TOKENS
+                        else self._encode_plain(part) for part in _ADDED.split(text))
+
+    def _encode_plain(self, text: str) -> bytes:
         if _SPACES.search(text):
             first, *words = _WORD_START.split(text)
             words = [word[1:] for word in words]

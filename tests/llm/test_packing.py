@@ -13,7 +13,6 @@ from tests.llm.rows import documents, empty, odd_texts, sentences
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 WHOLE, BY_WORD = Tokenizer.from_file(PATH + ".json"), WordEncoder(PATH + ".tiktoken")
-WHOLE.encode_special_tokens = True
 
 
 @settings(max_examples=500, deadline=None)
@@ -23,6 +22,17 @@ def test_words_have_the_ids_of_the_whole_text(text):
     assert np.frombuffer(BY_WORD.encode(text), "<u4").tolist() == ids
 
 
+def test_an_added_token_has_its_own_id():
+    for text in ("end <|endoftext|> start", "<|endoftext|><|endoftext|>", "a <|endoftext|", " <|endoftext|>\n b"):
+        ids = WHOLE.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(BY_WORD.encode(text), "<u4").tolist() == ids
+
+
+def test_long_words_are_not_remembered():
+    BY_WORD.encode("x " + "漢字" * 500)
+    assert max(map(len, BY_WORD)) <= 32
+
+
 def test_pieces_hold_every_document(spark):
     texts = odd_texts() + [(100 + i, sentences(i, 20 + 13 * i)) for i in range(60)]
     rows = pack_documents(documents(spark, texts), with_ids=True).collect()
