@@ -31,7 +31,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
                   .orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(per_class)
              for value in (0, 1)]
     sample = drawn[0].unionByName(drawn[1])
-    rows = docs.where(F.length("text") <= max_chars).join(
-        F.broadcast(sample), docs["doc_id"] == F.col("labelled_id"))
-    picked = rows.select("doc_id", "learned_label", *columns).collect()
+    # Only the asked columns meet the labels, under names of their own.
+    texts = docs.where(F.length("text") <= max_chars).select(
+        "doc_id", *[c.alias(f"column_{i}") for i, c in enumerate(columns)])
+    rows = texts.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
+    picked = rows.select("doc_id", "learned_label", *[f"column_{i}" for i in range(len(columns))]).collect()
     return [tuple(r)[1:] for r in sorted(picked, key=lambda r: (r["doc_id"], str(tuple(r))))]

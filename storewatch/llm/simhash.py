@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storewatch.llm.stored import stored
 from storewatch.llm.text import Words, by_slice, shingle_hashes
 from storewatch.operators.graph import connected_components
 
@@ -30,6 +31,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 PIVOTS = 24
+#: Bytes of text hashed at a time.
+SLICE_BYTES = 1 << 20
 #: Fingerprints compared at a time with their neighbours along the first coordinate.
 BLOCK = 256
 
@@ -63,7 +66,7 @@ def fingerprint(text, shingle_words: int = SHINGLE_WORDS):
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        return by_slice(texts, of, pa.int64())
+        return by_slice(texts, of, pa.int64(), SLICE_BYTES)
 
     return simhash(text)
 
@@ -124,17 +127,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component of their text, null where no row of it has an id. Other columns
     are ignored; an empty table gives an empty result.
     """
-    prints = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                         fingerprint(F.col(text_col), shingle_words).alias("print"))
-    distinct = (prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-                      .where(F.col("first_id").isNotNull()))
+    prints = stored(docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                                fingerprint(F.col(text_col), shingle_words).alias("print")), "fingerprints")
+    distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+                            .where(F.col("first_id").isNotNull()), "distinct-fingerprints")
     keys = F.array(*[
         F.struct(F.lit(i).alias("choice"),
                  F.col("print").bitwiseAND(F.lit(_mask(pair))).alias("rest"))
         for i, pair in enumerate(_BYTE_PAIRS)])
-    buckets = (distinct.select("print", "first_id", F.explode(keys).alias("key"))
-                       .groupBy("key").agg(F.collect_list(F.struct("print", "first_id")).alias("members"))
-                       .where(F.size("members") > 1))
+    # Spread first: each fingerprint becomes 28 rows, and most of them are alone in their bucket.
+    dealt = distinct.repartition("print").select("print", "first_id", F.explode(keys).alias("key"))
+    shared = dealt.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key")
+    buckets = dealt.join(shared, "key").groupBy("key").agg(F.collect_list(F.struct("print", "first_id")).alias("members"))
     linked = F.arrow_udf(_links, "array<struct<a: long, b: long>>")
     links = buckets.select(F.explode(linked("members")).alias("link")).select("link.a", "link.b")
     parts = connected_components(links)
@@ -151,8 +155,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     cannot be told apart by one and all stay.
     """
     found = near_duplicates(docs.where(F.col("doc_id").isNotNull()))
-    first = found.select(F.col("component_id").alias("kept_id")).distinct()
-    kept = docs.join(first, docs["doc_id"] == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+    first = found.select("component_id").distinct()
+    kept = docs.join(first, docs["doc_id"] == first["component_id"], "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.where(F.col("doc_id").isNull()))
 
 

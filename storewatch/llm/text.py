@@ -133,7 +133,8 @@ def xxh64(data: bytes, start: np.ndarray, end: np.ndarray, seed: int) -> np.ndar
     return out
 
 
-def by_slice(column: pa.Array, work: Callable[[pa.Array], pa.Array], kind: pa.DataType) -> pa.Array:
+def by_slice(column: pa.Array, work: Callable[[pa.Array], pa.Array], kind: pa.DataType,
+             limit: int = SLICE_BYTES) -> pa.Array:
     """`work` applied to each slice of `column`, put together again."""
-    parts = [work(part) for part in slices(column)]
+    parts = [work(part) for part in slices(column, limit)]
     return pa.concat_arrays(parts) if parts else pa.array([], kind)

@@ -2,15 +2,17 @@
 
 import os
 
-from storewatch.llm.labels import held_out
+import numpy as np
+from pyspark.sql import functions as F
+
+from storewatch.llm.labels import held_out, labelled_sample
 from storewatch.llm.line_rules import learn_lines, rule_report
 from storewatch.llm.quality import learn_quality, quality_report
+from storewatch.llm.simhash import drop_near_duplicates
 from storewatch.llm.toxicity import Network, learn_toxicity, remove_toxic, toxicity_report
 from tests.conftest import data_root
 from tests.llm.rows import documents, empty, odd_texts
 
-import numpy as np
-
 
 def tables(spark):
     folder = os.path.join(data_root(), "sf0.1")
@@ -82,3 +84,13 @@ def test_line_rules(spark):
     assert rows[70][:7] == (70, 11, 11, 2, 1, 8, True)
     assert rows[1][:7] == (1, 0, 0, 0, 0, 0, True) and not rows[1]["kept"]
     assert rule_report(empty(spark), model).count() == 0
+
+
+def test_helper_columns_may_clash_with_those_of_documents(spark):
+    docs = documents(spark, [(i, f"text {i}") for i in range(40)])
+    for name in ("learned_label", "labelled_id", "component_id", "kept_id", "print"):
+        docs = docs.withColumn(name, F.lit(7))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    drawn = labelled_sample(docs, labels, "toxic", 5, F.col("text"))
+    assert sorted(label for label, _ in drawn) == [0] * 5 + [1] * 5
+    assert drop_near_duplicates(docs).columns == docs.columns
