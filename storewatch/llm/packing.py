@@ -36,7 +36,7 @@ from storewatch.session import checkpoint_root
 CAPACITY = 2048
 SEPARATOR_ID = 0
 #: Word encodings that a task remembers before it starts anew, and the longest words among them.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 400_000, 32
+REMEMBERED_WORDS, REMEMBERED_CHARS = 200_000, 32
 #: Strings that the vocabulary reads as one token wherever they occur, and their ids.
 ADDED_TOKENS = {"<|endoftext|>": 50256}
 #: Partner lengths tried for each length when patterns are enumerated.

@@ -28,6 +28,8 @@ from storewatch.llm.labels import held_out, labelled_sample
 from storewatch.llm.text import NOT_ALPHANUMERIC, Words, by_slice, xxh64
 
 THRESHOLD = 0.7
+#: Bytes of text scored at a time; windows and their states take many times as much.
+SLICE_BYTES = 1 << 20
 #: Labelled texts learned from, for each label.
 PER_CLASS = 1500
 WINDOW, STRIDE = 48, 32
@@ -284,7 +286,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return by_slice(texts, model.scores, pa.float64())
+        return by_slice(texts, model.scores, pa.float64(), SLICE_BYTES)
 
     return score(text)
 
