@@ -17,31 +17,41 @@ from storewatch.llm.stored import stored
 from storewatch.llm.toxicity import learn_toxicity, remove_toxic
 from storewatch.sources.tables import load_table
 
+#: Rows that Spark hands to a Python worker at a time. Documents are long, and with
+#: Spark's default of 10,000 a few batches in flight fill an executor's memory.
+BATCH_ROWS = 1000
+
+
+def _in_small_batches(docs: DataFrame) -> DataFrame:
+    """`docs`, after setting the session's batch size for the stages to come."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    return docs
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
     model = learn_toxicity(load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "labels"))
-    return remove_toxic(docs, model)
+    return remove_toxic(_in_small_batches(docs), model)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(_in_small_batches(docs))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return remove_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
+    return remove_contaminated(_in_small_batches(docs), load_table(spark, sf_dir, "benchmark"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, their personal data replaced by its kind."""
-    return redact_documents(docs)
+    return redact_documents(_in_small_batches(docs))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences."""
-    return pack_documents(docs)
+    return pack_documents(_in_small_batches(docs))
 
 
 STAGES = [

@@ -77,6 +77,15 @@ def parse_captures(captures: DataFrame, specs: dict[str, ReportSpec], raw_text:
     return parsed.withColumn("outcome", outcome).dropDuplicates(["capture_id"])
 
 
+def page_extents(captures: DataFrame, specs: dict[str, ReportSpec]) -> DataFrame:
+    """capture_id, report, region, captured_at, shown_rows and pages of every page with a grid."""
+    pages = captures.select("capture_id", "report", "region", "captured_at", "html",
+                            spec_lookup(specs, "grid_id").alias("grid_id"))
+    return pages.mapInArrow(htmlgrid.extent_batches, (
+        "capture_id long, report string, region string, captured_at timestamp_ntz, shown_rows int, pages int"
+    )).dropDuplicates(["capture_id"])
+
+
 def read_grids(pages: DataFrame, html_col: str = "html", grid_id_col: str = "grid_id"
                ) -> DataFrame:
     """Add the raw `grid` of any table of pages; other columns pass through.

@@ -228,14 +228,61 @@ def _fast_feed(reader: _GridReader, html: str) -> None:
             reader.handle_endtag(name)
 
 
+class _PagedReader(_GridReader):
+    """Also tells which rows hold or lie in a nested table, and keeps that table's cells."""
+
+    def __init__(self, grid_id: str):
+        super().__init__(grid_id)
+        self.nested_rows: list[list] = []
+        self.nested_cells: list[list[str]] = []
+
+    def handle_starttag(self, tag, attrs):
+        inside = self.rows is not None
+        super().handle_starttag(tag, attrs)
+        if not inside:
+            return
+        if tag == "table":
+            self.nested_rows += [row for t, row in self.stack if t == "tr"]
+        elif tag in ("tr", "td") and sum(t == "table" for t, _ in self.stack) > 1:
+            if tag == "tr":
+                self.nested_rows.append(self.rows[-1])
+            else:
+                self.nested_cells.append(self.open_cells[-1])
+
+
+def page_extent(html: str | None, grid_id: str | None, fast: bool = True) -> tuple[int, int] | None:
+    """(data rows shown, pages of the whole list) of the page's grid; None without a grid or any row.
+
+    The portal shows one page of a long list and ends it with a row that holds a
+    table of page numbers. Rows that hold or lie in a nested table show no data.
+    """
+    reader = _read(_PagedReader, html, grid_id, fast)
+    if reader is None or not reader.rows:
+        return None
+    nested = {id(row) for row in reader.nested_rows}
+    numbers = ("".join(cell).strip() for cell in reader.nested_cells)
+    return (sum(1 for row in reader.rows if row and id(row) not in nested),
+            max((int(n) for n in numbers if re.fullmatch("[0-9]{1,9}", n)), default=1))
+
+
 def read_grid(html: str | None, grid_id: str | None, strip: bool = True,
               fast: bool = True) -> list[list[str]] | None:
     """Rows of cell texts of the page's grid, or None when it has none."""
+    reader = _read(_GridReader, html, grid_id, fast)
+    if reader is None or reader.rows is None:
+        return None
+    if strip:
+        return [["".join(cell).strip() for cell in row] for row in reader.rows]
+    return [["".join(cell) for cell in row] for row in reader.rows]
+
+
+def _read(kind: type[_GridReader], html: str | None, grid_id: str | None, fast: bool) -> _GridReader | None:
+    """A reader of the given kind after it has read the page."""
     if html is None or grid_id is None:
         return None
     reader = None
     if fast:
-        reader = _GridReader(grid_id)
+        reader = kind(grid_id)
         try:
             _fast_feed(reader, html)
         except _GridDone:
@@ -243,17 +290,13 @@ def read_grid(html: str | None, grid_id: str | None, strip: bool = True,
         except _Unsupported:
             reader = None
     if reader is None:
-        reader = _GridReader(grid_id)
+        reader = kind(grid_id)
         try:
             reader.feed(html)
             reader.close()
         except _GridDone:
             pass
-    if reader.rows is None:
-        return None
-    if strip:
-        return [["".join(cell).strip() for cell in row] for row in reader.rows]
-    return [["".join(cell) for cell in row] for row in reader.rows]
+    return reader
 
 
 # Columns copied unchanged from input to output batches by `parse_arrow_batches`.
@@ -272,3 +315,14 @@ def parse_arrow_batches(batches, pass_through=PASS_THROUGH, strip=True):
         cols = [batch.column(name) for name in names]
         cols.append(pa.array(grids, type=GRID_ARROW_TYPE))
         yield pa.RecordBatch.from_arrays(cols, names=names + ["grid"])
+
+
+def extent_batches(batches):
+    """mapInArrow body: rows shown and pages of each page's grid, for pages that have one."""
+    names = ["capture_id", "report", "region", "captured_at"]
+    for batch in batches:
+        found = [page_extent(h, g) for h, g in zip(batch.column("html").to_pylist(), batch.column("grid_id").to_pylist())]
+        rows = pa.array([i for i, extent in enumerate(found) if extent], pa.int64())
+        shown, pages = (pa.array([e[i] for e in found if e], pa.int32()) for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([*[batch.column(n).take(rows) for n in names], shown, pages],
+                                         names=[*names, "shown_rows", "pages"])

@@ -62,6 +62,12 @@ def read_table(spark: SparkSession, source: str, where=None, columns=None,
     return df
 
 
+def is_written(spark: SparkSession, target: str) -> bool:
+    """Whether Spark has finished a write to the folder `target` at least once."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(target + "/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def append_table(df: DataFrame, target: str, fmt: str = "parquet",
                  partition_by=None, jdbc_options: dict | None = None,
                  batchsize: int = 10000) -> None:

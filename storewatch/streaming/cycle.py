@@ -1,12 +1,11 @@
 """The report jobs as they run in production: each keeps all of its tables.
 
-A job reads the captures of its reports, parses each page once and writes what
-follows from them to a state folder: loadable rows, rows and pages set aside
-with the reason, error events, alerts and, last, the outcome ledger. Staging,
-history, daily tables and markers are read through that ledger, so nothing
-stored earlier is rewritten. Captures in the ledger are skipped: running a job
-again on the same `state_dir` changes nothing, and jobs may share one folder.
-Without a `state_dir` a job starts a new one in the session's checkpoint folder.
+A job reads the captures of its reports, parses each page once and brings the
+tables in its state folder up to date: staging, history, daily tables, markers,
+what was set aside, error events, alerts and the outcome ledger. Captures in the
+ledger are skipped: running a job again on the same `state_dir` changes nothing,
+and jobs may share one folder, one after the other. Without a `state_dir` a job
+starts a new one in the session's checkpoint folder.
 
 `storewatch.plans.jobs` has the same results as plain queries that write nothing.
 """
@@ -17,29 +16,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storewatch import schemas
-from storewatch.operators import snapshots
+from storewatch.plans import jobs
 from storewatch.plans.inputs import Inputs
 from storewatch.session import new_state_dir
-from storewatch.streaming.ingest import run_cycle
-from storewatch.streaming.jobs import open_store
-from storewatch.streaming.store import MonitoringStore
+from storewatch.streaming.ingest import apply_captures
+from storewatch.streaming.jobs import open_tables
+from storewatch.streaming.tables import MonitoringTables
 
 
 def run_monitoring_cycle(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                          window: tuple[str, str] | None = None, reports=None,
-                         where: Column | None = None) -> MonitoringStore:
-    """Apply a folder's captures as one batch and return the store of all tables.
+                         where: Column | None = None) -> MonitoringTables:
+    """Apply a folder's captures as one batch and return all tables.
 
     `reports` limits the cycle to some reports, `where` to some captures, and
     `window` = ("07:00", "17:00") to those taken inside the daily collection
-    window. Expiry is applied when reading: `store.lag_history(as_of)`.
+    window. `expire(as_of)` of the result deletes old history.
     """
     inputs = Inputs(spark, base_dir)
     captures = inputs.captures(reports)
     if where is not None:
         captures = captures.where(where)
-    store = open_store(inputs, state_dir or new_state_dir(spark, "cycle"))
-    return run_cycle(store, captures, inputs.specs, window=window)
+    tables = open_tables(inputs, state_dir or new_state_dir(spark, "cycle"))
+    return apply_captures(tables, captures, inputs.specs, window)
 
 
 def transaction_lag_job(spark: SparkSession, base_dir: str, state_dir: str | None = None
@@ -91,24 +90,14 @@ def all_clear_markers(spark: SparkSession, base_dir: str, state_dir: str | None
                                 where=dialogs).check_markers()
 
 
-def two_feed_staging(store: MonitoringStore) -> DataFrame:
-    """Staging that holds, per region, the rows of the last grid page of any feed."""
-    grids = store.ledger().where(F.col("report").isin(*schemas.TRANSACTION_REPORTS)
-                                 & (F.col("outcome") == "grid"))
-    return snapshots.replace_all(store.base["lag_staging"], store.read("lag_rows"), grids)
-
-
 def legacy_two_feed_job(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                         as_of: str = "2026-02-15 00:00:00", days: int = 30) -> DataFrame:
     """Older variant: history stamped with the load time, then expired after `days`.
 
-    Its staging keeps only a region's last page, whatever the feed; it is
-    replaced in `<state_dir>/two_feed_staging`.
+    Its staging keeps only a region's last page, whatever the feed. Both tables
+    are computed anew from the folder's tables and replaced under `state_dir`.
     """
-    state_dir = state_dir or new_state_dir(spark, "cycle")
-    store = run_monitoring_cycle(spark, base_dir, state_dir, reports=schemas.TRANSACTION_REPORTS)
-    two_feed_staging(store).write.mode("overwrite").parquet(state_dir + "/two_feed_staging")
-    stamped = (store.read("lag_rows").where(F.col("report").isin(*schemas.TRANSACTION_REPORTS))
-                    .withColumn("cut_off", F.col("captured_at")))
-    return snapshots.expire_history(
-        snapshots.append_captured_rows(store.base["lag_history"], stamped), as_of, days)
+    root = state_dir or new_state_dir(spark, "two-feeds")
+    jobs.legacy_staging(spark, base_dir).write.mode("overwrite").parquet(root + "/two_feed_staging")
+    jobs.legacy_two_feed_job(spark, base_dir, as_of, days).write.mode("overwrite").parquet(root + "/two_feed_history")
+    return spark.read.schema(schemas.LAG_HISTORY).parquet(root + "/two_feed_history")

@@ -1,69 +1,40 @@
 """Keep every monitoring table current as captures arrive as a stream.
 
 `start_ingest` reads capture files with Structured Streaming and hands each
-micro-batch to `apply_batch` through `foreachBatch`. The streaming checkpoint
+micro-batch to `apply_captures` through `foreachBatch`. The streaming checkpoint
 records which files were consumed, so a restarted query resumes where it
-stopped; `apply_batch` is idempotent per batch id and skips captures already
-in the ledger, so a replayed batch or a capture delivered twice changes
-nothing. `run_cycle` applies the same step to a static batch of captures.
+stopped. Captures already in the outcome ledger are skipped, so a replayed batch
+or a capture delivered twice changes nothing. A static batch of captures goes
+the same way.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storewatch import schemas
-from storewatch.operators import bind, events, filters, grid
-from storewatch.plans.jobs import captured_lag_rows, outcome_ledger
-from storewatch.plans.maintenance import accepted_version_pages
+from storewatch.operators import filters, grid
 from storewatch.sources.specs import ReportSpec
-from storewatch.streaming.store import MonitoringStore
-
+from storewatch.streaming.tables import Batch, MonitoringTables
 
-def set_aside(parsed: DataFrame) -> DataFrame:
-    """Lag rows and version pages that cannot be stored, with the reason."""
-    _, rows = bind.split_rejected_rows(bind.bind_lag_rows(parsed))
-    pages = bind.version_batch_verdicts(parsed).where(~F.col("accepted"))
-    return rows.select("capture_id", "report", "region", "captured_at", "row_no", "cells",
-                       F.col("reject_reason").alias("reason")).unionByName(
-        pages.select("capture_id", "report", "region", "captured_at",
-                     F.col("first_bad_row").alias("row_no"),
-                     F.lit(None).cast("array<string>").alias("cells"),
-                     F.lit("bad_page").alias("reason")))
 
-
-def apply_batch(store: MonitoringStore, captures: DataFrame, batch_id: int,
-                specs: dict[str, ReportSpec], window: tuple[str, str] | None = None) -> None:
-    """Parse one batch of captures once and write its partitions of every table."""
+def apply_captures(tables: MonitoringTables, captures: DataFrame, specs: dict[str, ReportSpec],
+                   window: tuple[str, str] | None = None) -> MonitoringTables:
+    """Parse captures once and bring every table up to date with those not applied before."""
     if window is not None:
         captures = filters.in_collection_window(captures, "captured_at", *window)
-    days = [r[0] for r in captures.select(F.to_date("captured_at")).distinct().collect()]
     parsed = grid.parse_captures(captures, specs)
-    seen = store.seen_captures(days, before_batch=batch_id)
-    new = parsed.join(seen, "capture_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    if tables.written("ledger"):
+        parsed = parsed.join(tables.ledger().select("capture_id"), "capture_id", "left_anti")
+    new = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if new.isEmpty():
-            return
-        evts = events.error_events(new, specs)
-        tables = {"lag_rows": captured_lag_rows(new), "rejects": set_aside(new), "events": evts,
-                  "alerts": events.alert_outbox(evts)}
-        for report, table in (("POS", "pos_rows"), ("KIOSK", "kiosk_rows")):
-            tables[table] = (accepted_version_pages(new, report)
-                             .select("capture_id", "region", F.col("captured_at").alias("loaded_at"),
-                                     F.explode("rows").alias("_row"))
-                             .select("capture_id", "_row.*", "loaded_at", "region"))
-        # The tables are small and independent, so their writes share the cluster.
-        with ThreadPoolExecutor(len(tables)) as pool:
-            list(pool.map(lambda name: store.write(name, tables[name], batch_id), tables))
-
-        # The ledger is written last: it marks the batch's captures as done.
-        store.write("ledger", outcome_ledger(new), batch_id)
+        batch = Batch(new, specs)
+        if batch.days:
+            tables.apply(batch)
     finally:
         new.unpersist()
+    return tables
 
 
 def capture_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
@@ -81,12 +52,12 @@ def capture_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet"
     return reader.parquet(source_dir)
 
 
-def start_ingest(spark: SparkSession, stream: DataFrame, store: MonitoringStore,
+def start_ingest(spark: SparkSession, stream: DataFrame, tables: MonitoringTables,
                  specs: dict[str, ReportSpec], checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None, window=None):
     """Start the ingest query; returns the StreamingQuery."""
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(store, batch, batch_id, specs, window)
+    def each_batch(batch: DataFrame, _: int) -> None:
+        apply_captures(tables, batch, specs, window)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -94,14 +65,3 @@ def start_ingest(spark: SparkSession, stream: DataFrame, store: MonitoringStore,
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
-
-
-def run_cycle(store: MonitoringStore, captures: DataFrame, specs: dict[str, ReportSpec],
-              batch_id: int | None = None, window=None) -> MonitoringStore:
-    """Apply one static batch of captures (a full monitoring cycle) to the store.
-
-    Without a `batch_id` it becomes the store's next batch, and captures that
-    the store already holds add nothing.
-    """
-    apply_batch(store, captures, store.next_batch() if batch_id is None else batch_id, specs, window)
-    return store

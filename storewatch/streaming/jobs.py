@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of tables: run the ingest, read a final table.
 
 Each job streams `captures.parquet` of the folder through the ingest into the
-folder's store under the session's checkpoint folder, starting from the stored
+folder's tables under the session's checkpoint folder, starting from the stored
 tables of the same folder, and returns one of the resulting tables.
 """
 
@@ -13,19 +13,16 @@ from storewatch.plans.inputs import Inputs
 from storewatch.session import new_state_dir, standing_state_dir
 from storewatch.sources.tables import table_path
 from storewatch.streaming.ingest import capture_stream, start_ingest
-from storewatch.streaming.store import MonitoringStore
+from storewatch.streaming.tables import MONITORED, MonitoringTables
 
-BASE_TABLES = ("lag_history", "lag_staging", "pos_versions", "kiosk_versions", "check_markers")
+def open_tables(inputs: Inputs, state_dir: str) -> MonitoringTables:
+    """The tables kept in `state_dir`, starting from those of the folder."""
+    return MonitoringTables(inputs.spark, state_dir + "/tables",
+                           {name: inputs.table(name) for name in MONITORED})
 
 
-def open_store(inputs: Inputs, state_dir: str) -> MonitoringStore:
-    """The store kept in `state_dir`, starting from the folder's stored tables."""
-    return MonitoringStore(inputs.spark, state_dir + "/tables",
-                           {name: inputs.table(name) for name in BASE_TABLES})
-
-
-def standing_ingest(spark: SparkSession, base_dir: str) -> MonitoringStore:
-    """Bring the folder's standing ingest up to date and return its store.
+def standing_ingest(spark: SparkSession, base_dir: str) -> MonitoringTables:
+    """Bring the folder's standing ingest up to date and return its tables.
 
     The state stays in the session's checkpoint folder, so a later application
     resumes it and reads only files that have arrived since.
@@ -42,8 +39,8 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 def ingest_folder(spark: SparkSession, base_dir: str, source_dir: str | None = None,
                   glob: str = "*.parquet", max_files_per_trigger: int | None = 1000,
-                  state_dir: str | None = None) -> MonitoringStore:
-    """Stream captures through the ingest until none are left; return the store.
+                  state_dir: str | None = None) -> MonitoringTables:
+    """Stream captures through the ingest until none are left; return the tables.
 
     Captures come from `source_dir` (a landing folder, sub-folders included)
     or else from the folder's `captures.parquet`, a file or a folder of files.
@@ -56,11 +53,11 @@ def ingest_folder(spark: SparkSession, base_dir: str, source_dir: str | None = N
         if not _is_dir(spark, source_dir):
             source_dir, glob = base_dir, "captures.parquet"
     root = state_dir or new_state_dir(spark, "ingest")
-    store = open_store(inputs, root)
+    tables = open_tables(inputs, root)
     stream = capture_stream(spark, source_dir, glob, max_files_per_trigger, recursive)
-    query = start_ingest(spark, stream, store, inputs.specs, root + "/checkpoint")
+    query = start_ingest(spark, stream, tables, inputs.specs, root + "/checkpoint")
     query.awaitTermination()
-    return store
+    return tables
 
 
 def stream_outcome_ledger(spark: SparkSession, base_dir: str) -> DataFrame:

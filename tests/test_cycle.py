@@ -7,9 +7,11 @@ import sys
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from storewatch import schemas
 from storewatch.streaming import cycle
+from storewatch.streaming.tables import MonitoringTables
 from tests import cases
 
 T = dt.datetime
@@ -25,6 +27,10 @@ def bag(store, table):
     return Counter(map(str, getattr(store, table)().collect()))
 
 
+def bag_of(df):
+    return Counter(map(str, df.collect()))
+
+
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("cycle-cases"))
@@ -62,22 +68,51 @@ def test_jobs_on_one_state_folder_add_up_to_a_full_cycle(spark, folder, tmp_path
                 cycle.pos_audit_job, cycle.kiosk_audit_job):
         job(spark, folder, str(tmp_path / "jobs"))
     shared = cycle.run_monitoring_cycle(spark, folder, str(tmp_path / "jobs"))
-    assert shared.next_batch() == 5
     whole = cycle.run_monitoring_cycle(spark, folder, str(tmp_path / "whole"))
     for name in TABLES:
         assert bag(shared, name) == bag(whole, name), name
 
 
-def test_a_batch_that_stopped_before_its_ledger_is_replaced(spark, folder, tmp_path):
+def test_a_run_that_stopped_before_its_ledger_is_made_good(spark, folder, tmp_path, monkeypatch):
     done = cycle.run_monitoring_cycle(spark, folder, str(tmp_path / "done"))
-    halfway = cycle.run_monitoring_cycle(spark, folder, str(tmp_path / "halfway"), reports=["POS"])
-    rows_of_next = done.read("lag_rows").drop("batch_id")
-    halfway.write("lag_rows", rows_of_next, halfway.next_batch())
-    halfway = cycle.run_monitoring_cycle(spark, folder, str(tmp_path / "halfway"))
+    state = str(tmp_path / "halfway")
+    cycle.run_monitoring_cycle(spark, folder, state, reports=["POS"])
+    rewrite = MonitoringTables.rewrite
+
+    def stopping(self, name, parts, edit):
+        if name == "ledger":
+            raise RuntimeError("made-up stop")
+        rewrite(self, name, parts, edit)
+
+    monkeypatch.setattr(MonitoringTables, "rewrite", stopping)
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        cycle.run_monitoring_cycle(spark, folder, state)
+    monkeypatch.undo()
+    halfway = cycle.run_monitoring_cycle(spark, folder, state)
     for name in TABLES:
         assert bag(halfway, name) == bag(done, name), name
 
 
+def test_captures_in_any_order_and_number_of_runs_leave_the_same_rows(spark, folder, tmp_path):
+    whole = cycle.run_monitoring_cycle(spark, folder, str(tmp_path / "whole"))
+    parts = str(tmp_path / "parts")
+    for ids in ([5, 6, 4, 16, 12], [17, 15, 14, 11, 8, 7, 3], [5, 12, 1, 2], list(range(1, 60))):
+        split = cycle.run_monitoring_cycle(spark, folder, parts, where=F.col("capture_id").isin(ids))
+    for name in TABLES:
+        assert bag(split, name) == bag(whole, name), name
+
+
+def test_tables_are_plain_folders_and_old_history_can_be_deleted(spark, folder, tmp_path):
+    tables = cycle.run_monitoring_cycle(spark, folder, str(tmp_path))
+    plain = spark.read.parquet(tables.path("lag_history"))
+    assert plain.count() == tables.lag_history().count()
+    newer = {p: p.stat().st_mtime_ns for p in (tmp_path / "tables/lag_history").glob("cut_off_day=2026-02-02/*.parquet")}
+    kept = bag_of(tables.lag_history("2026-03-03 12:00:00"))
+    tables.expire("2026-03-03 12:00:00")
+    assert bag_of(tables.lag_history()) == kept
+    assert newer and all(p.stat().st_mtime_ns == written for p, written in newer.items())
+
+
 def test_two_feed_variant_keeps_the_last_page_and_expires(spark, folder, tmp_path):
     state = str(tmp_path)
     history = cycle.legacy_two_feed_job(spark, folder, state, as_of="2026-03-04 09:00:00")
@@ -105,6 +140,7 @@ def test_an_accepted_kiosk_page_fills_all_columns(spark, folder, tmp_path):
 
 
 STANDING = """
+import os
 import sys
 from pyspark.sql import SparkSession
 from storewatch.session import configure
@@ -112,8 +148,9 @@ from storewatch.streaming.jobs import standing_ingest
 spark = (configure(SparkSession.builder).master("local[2]").config("spark.ui.enabled", "false")
          .config("spark.sql.shuffle.partitions", "2")
          .config("spark.checkpoint.dir", sys.argv[2]).getOrCreate())
-ledger = standing_ingest(spark, sys.argv[1]).read("ledger")
-print("BATCHES", sorted((r[0], r[1]) for r in ledger.groupBy("batch_id").count().collect()))
+tables = standing_ingest(spark, sys.argv[1])
+batches = len(os.listdir(tables.root.removesuffix("/tables") + "/checkpoint/commits")) // 2  # each has a checksum file
+print("HELD", batches, tables.ledger().count())
 """
 
 
@@ -122,14 +159,14 @@ def test_a_new_application_resumes_the_standing_ingest(spark, tmp_path):
     cases.write_folder(spark, folder)
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
-    def batches():
+    def held():
         out = subprocess.run([sys.executable, "-c", STANDING, folder, state], text=True, check=True,
                              capture_output=True, env={**os.environ, "PYTHONPATH": root})
-        return out.stdout.split("BATCHES ")[1].strip()
+        return out.stdout.split("HELD ")[1].strip()
 
     first = len(cases.EXPECTED_OUTCOMES)
-    assert batches() == f"[(0, {first})]"
+    assert held() == f"1 {first}"
     late = [(99, "POS", None, T(2026, 2, 5, 10), None, None, "timeout", "R1")]
     spark.createDataFrame(late, schemas.CAPTURES).coalesce(1).write.mode("append") \
          .parquet(f"{folder}/captures.parquet")
-    assert batches() == f"[(0, {first}), (1, 1)]"
+    assert held() == f"2 {first + 1}"

@@ -51,18 +51,15 @@ def test_stream_with_restart_and_replay_equals_batch(spark, folder, tmp_path_fac
     assert bag(store.kiosk_versions()) == bag(jobs.kiosk_audit_job(spark, folder))
     assert bag(store.check_markers()) == bag(maintenance.all_clear_markers(spark, folder))
     assert bag(store.alert_outbox()) == bag(extraction.alert_outbox(spark, folder))
-    assert bag(store.error_events().drop("reason")) == bag(extraction.error_events(spark, folder))
+    assert bag(store.error_events()) == bag(extraction.error_events(spark, folder))
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
-def test_stream_on_real_tables_equals_batch(spark, name, tmp_path):
+def test_stream_on_real_tables_equals_batch(spark, name):
     import os
     from tests.conftest import data_root
     sf001 = os.path.join(data_root(), name)
     store = ingest_folder(spark, sf001)
-    store.export(str(tmp_path / "export"))
-    exported = spark.read.parquet(str(tmp_path / "export" / "lag_staging.parquet"))
-    assert bag(exported) == bag(store.lag_staging())
     assert bag(store.lag_history()) == bag(jobs.lag_history_update(
         jobs.Inputs(spark, sf001).table("lag_history"), jobs.Inputs(spark, sf001).parsed(),
         jobs.snapshots.voided_pairs(jobs.Inputs(spark, sf001).captures())))
@@ -108,29 +105,3 @@ def test_standing_ingest_picks_up_new_captures(spark, tmp_path_factory):
     history = stream_jobs.stream_lag_history(spark, folder)
     assert history.where((F.col("cut_off") == F.lit(cases.T3)) & (F.col("region") == "R1")) \
                   .count() == 0
-
-
-def test_compaction_keeps_every_table_equal(spark, folder, tmp_path_factory):
-    from storewatch.streaming.cycle import run_monitoring_cycle
-    from storewatch.streaming.ingest import apply_batch
-    state = str(tmp_path_factory.mktemp("compact"))
-    store = run_monitoring_cycle(spark, folder, state_dir=state)
-    caps = spark.read.parquet(f"{folder}/captures.parquet")
-    apply_batch(store, caps.where("capture_id in (5, 99)"), 1, store_specs(spark, folder))
-    before = {name: bag(getattr(store, name)()) for name in (
-        "ledger", "lag_history", "lag_staging", "pos_versions", "check_markers", "alert_outbox")}
-    store.compact(2)
-    assert store.compacted_upto()[1] == 2
-    for name, rows in before.items():
-        assert bag(getattr(store, name)()) == rows, name
-    # A replay after compaction is still recognised through the compacted ledger.
-    events = bag(store.error_events())
-    apply_batch(store, caps, 2, store_specs(spark, folder))
-    assert bag(store.ledger()) == before["ledger"]
-    assert bag(store.alert_outbox()) == before["alert_outbox"]
-    assert bag(store.error_events()) == events
-
-
-def store_specs(spark, folder):
-    from storewatch.plans.inputs import Inputs
-    return Inputs(spark, folder).specs
