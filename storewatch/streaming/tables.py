@@ -191,7 +191,8 @@ class MonitoringTables:
     def expire(self, as_of, days: int = 30) -> None:
         """Delete stored history older than `days` before `as_of`; newer days are not touched."""
         horizon = times.retention_horizon(as_of, days)
-        old = self.read("lag_history").where(F.col("cut_off_day") <= F.to_date(horizon)).select("cut_off_day").distinct()
+        old = self.read("lag_history").where(
+            (F.col("cut_off_day") <= F.to_date(horizon)) & (F.col("cut_off") < horizon)).select("cut_off_day").distinct()
         self.rewrite("lag_history", [r[0] for r in old.collect()],
                      lambda rows: snapshots.expire_history(rows, as_of, days))
 
