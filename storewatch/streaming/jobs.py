@@ -28,7 +28,7 @@ def standing_ingest(spark: SparkSession, base_dir: str) -> MonitoringTables:
     resumes it and reads only files that have arrived since.
     """
     return ingest_folder(spark, base_dir,
-                         state_dir=standing_state_dir(spark, "ingest", base_dir))
+                         state_dir=standing_state_dir(spark, "monitoring", base_dir))
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
