@@ -86,6 +86,23 @@ def page_extents(captures: DataFrame, specs: dict[str, ReportSpec]) -> DataFrame
     )).dropDuplicates(["capture_id"])
 
 
+def page_details(captures: DataFrame, specs: dict[str, ReportSpec]) -> DataFrame:
+    """One row per capture that is no all-clear dialog, with what its page shows beside the cells.
+
+    Columns: capture_id, report, region, captured_at, error, grid, header (texts
+    of the grid's header cells), partial (the grid shows one page of a longer
+    list), title (of pages without a grid). Pages of failed captures aren't read.
+    """
+    answered = F.coalesce(F.col("dialog_text").isNotNull() & spec_lookup(specs, "dialog_all_clear"), F.lit(False))
+    pages = captures.where(F.col("error").isNotNull() | ~answered).select(
+        "capture_id", "report", "region", "captured_at", "error",
+        F.when(F.col("error").isNull(), F.col("html")).alias("html"), spec_lookup(specs, "grid_id").alias("grid_id"))
+    return pages.mapInArrow(htmlgrid.detail_batches, (
+        "capture_id long, report string, region string, captured_at timestamp_ntz, error string, "
+        "grid array<array<string>>, header array<string>, partial boolean, title string"
+    )).dropDuplicates(["capture_id"])
+
+
 def read_grids(pages: DataFrame, html_col: str = "html", grid_id_col: str = "grid_id"
                ) -> DataFrame:
     """Add the raw `grid` of any table of pages; other columns pass through.

@@ -44,8 +44,9 @@ class _GridReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.grid_id = grid_id
         self.rows: list[list[list[str]]] | None = None
+        self.headers: list[list[str]] = []
         # Open elements inside the grid: (tag, payload). Payload is the row's
-        # cell list for 'tr', the text buffer for 'td', None otherwise.
+        # cell list for 'tr', the text buffer for 'td' and 'th', None otherwise.
         self.stack: list[tuple[str, object]] = []
         self.open_cells: list[list[str]] = []
 
@@ -53,7 +54,7 @@ class _GridReader(HTMLParser):
     def _pop_to(self, index: int) -> None:
         while len(self.stack) > index:
             tag, payload = self.stack.pop()
-            if tag == "td":
+            if tag in ("td", "th"):
                 self.open_cells.pop()
 
     def _find_open(self, tags: tuple[str, ...], barrier: tuple[str, ...]) -> int:
@@ -88,15 +89,15 @@ class _GridReader(HTMLParser):
             i = self._find_open(("td", "th"), ("tr", "table"))
             if i >= 0:
                 self._pop_to(i)
+            buf: list[str] = []
             if tag == "td":
-                buf: list[str] = []
                 for t, payload in self.stack:
                     if t == "tr":
                         payload.append(buf)
-                self.stack.append(("td", buf))
-                self.open_cells.append(buf)
             else:
-                self.stack.append(("th", None))
+                self.headers.append(buf)
+            self.stack.append((tag, buf))
+            self.open_cells.append(buf)
 
     def handle_startendtag(self, tag, attrs):
         # <br/>, <td/> and the like: a self-closed element holds no text.
@@ -198,9 +199,10 @@ def _fast_feed(reader: _GridReader, html: str) -> None:
         if reader.rows is not None and len(reader.stack) == 1:
             row = simple_row(html, pos)
             if row is not None:
-                reader.rows.append([[_cell_text(text)]
-                                    for kind, text in _SIMPLE_CELL.findall(row.group("cells"))
-                                    if kind == "d"])
+                cells: list[list[str]] = []
+                for kind, text in _SIMPLE_CELL.findall(row.group("cells")):
+                    (cells if kind == "d" else reader.headers).append([_cell_text(text)])
+                reader.rows.append(cells)
                 pos = row.end()
                 continue
         m = token(html, pos)
@@ -235,6 +237,7 @@ class _PagedReader(_GridReader):
         super().__init__(grid_id)
         self.nested_rows: list[list] = []
         self.nested_cells: list[list[str]] = []
+        self.holds_table = False
 
     def handle_starttag(self, tag, attrs):
         inside = self.rows is not None
@@ -242,6 +245,7 @@ class _PagedReader(_GridReader):
         if not inside:
             return
         if tag == "table":
+            self.holds_table = True
             self.nested_rows += [row for t, row in self.stack if t == "tr"]
         elif tag in ("tr", "td") and sum(t == "table" for t, _ in self.stack) > 1:
             if tag == "tr":
@@ -265,6 +269,29 @@ def page_extent(html: str | None, grid_id: str | None, fast: bool = True) -> tup
             max((int(n) for n in numbers if re.fullmatch("[0-9]{1,9}", n)), default=1))
 
 
+# Comments and elements whose text is not markup are skipped on the way to the title.
+_TITLE = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea)\b.*?(?:</\1|\Z)|<title(?:\s[^>]*)?>(.*?)(?:</title|\Z)", re.I | re.S)
+
+
+def page_title(html: str | None) -> str:
+    """Text of the page's first title element without outer white space; empty if there is none."""
+    found = (m.group(2) for m in _TITLE.finditer(html or "") if m.group(2) is not None)
+    return unescape(next(found, "")).strip()
+
+
+def page_details(html: str | None, grid_id: str | None, fast: bool = True) -> dict:
+    """The page's grid (as `read_grid`), its header texts, and whether it holds a nested table.
+
+    The portal ends a long list with a table of page numbers, so a grid with a
+    nested table shows only part of its list. A page without a grid has a title.
+    """
+    reader = _read(_PagedReader, html, grid_id, fast)
+    if reader is None or reader.rows is None:
+        return {"grid": None, "header": None, "partial": None, "title": page_title(html)}
+    return {"grid": [["".join(cell).strip() for cell in row] for row in reader.rows],
+            "header": ["".join(cell).strip() for cell in reader.headers], "partial": reader.holds_table, "title": None}
+
+
 def read_grid(html: str | None, grid_id: str | None, strip: bool = True,
               fast: bool = True) -> list[list[str]] | None:
     """Rows of cell texts of the page's grid, or None when it has none."""
@@ -326,3 +353,14 @@ def extent_batches(batches):
         shown, pages = (pa.array([e[i] for e in found if e], pa.int32()) for i in (0, 1))
         yield pa.RecordBatch.from_arrays([*[batch.column(n).take(rows) for n in names], shown, pages],
                                          names=[*names, "shown_rows", "pages"])
+
+
+def detail_batches(batches):
+    """mapInArrow body: add each page's details, drop the html and grid_id columns."""
+    kinds = {"grid": GRID_ARROW_TYPE, "header": pa.list_(pa.string()), "partial": pa.bool_(), "title": pa.string()}
+    for batch in batches:
+        details = [page_details(h, g) for h, g in zip(batch.column("html").to_pylist(), batch.column("grid_id").to_pylist())]
+        kept = [n for n in batch.schema.names if n not in ("html", "grid_id")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(n) for n in kept] + [pa.array([d[n] for d in details], kind) for n, kind in kinds.items()],
+            names=kept + list(kinds))

@@ -169,3 +169,34 @@ def same_day_versions(pos: DataFrame, kiosk: DataFrame, as_of) -> DataFrame:
                                     "loaded_at"])
     start, end = day_bounds(as_of)
     return both.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+
+
+def program_lag_risk(history: DataFrame, pos: DataFrame, kiosk: DataFrame) -> DataFrame:
+    """How often stores with an outdated program fall behind, against all other stores of the region.
+
+    Counted in store-days, over the days on which both the device's table and
+    the lag history have rows of the region. The other store-days follow from
+    totals, so stores and days are never multiplied out. `lift` is null where no
+    other store fell behind.
+    """
+    store = clean_text("store_code").alias("store_code")
+    behind = history.select("region", store, F.to_date("cut_off").alias("day")).distinct()
+    listed = tag_devices(pos, kiosk, ["region", "store_code", "program", "loaded_at"]).select(
+        "device", "region", store, clean_text("program").alias("program"), F.to_date("loaded_at").alias("day")).distinct()
+    known = behind.select("region", "store_code").unionByName(listed.select("region", "store_code")).distinct()
+    stores = known.groupBy("region").agg(F.count(F.lit(1)).alias("stores"))
+    lag_days = behind.where(F.col("day").isNotNull()).groupBy("region", "day").agg(F.count(F.lit(1)).alias("behind"))
+    days = listed.select("device", "region", "day").distinct().join(lag_days, ["region", "day"])
+    totals = (days.groupBy("region", "device").agg(F.count(F.lit(1)).alias("days"), F.sum("behind").alias("all_lagging"))
+                  .join(stores, "region"))
+    lags = behind.withColumn("lags", F.lit(1))
+    programs = (listed.join(lag_days.select("region", "day"), ["region", "day"])
+                      .join(lags, ["region", "store_code", "day"], "left")
+                      .groupBy("region", "device", "program")
+                      .agg(F.count(F.lit(1)).alias("outdated"), F.count("lags").alias("outdated_lagging")))
+    others, others_lagging = F.col("days") * F.col("stores") - F.col("outdated"), F.col("all_lagging") - F.col("outdated_lagging")
+    return (programs.join(totals, ["region", "device"])
+                    .select("region", "device", "program", "outdated", "outdated_lagging",
+                            others.alias("others"), others_lagging.alias("others_lagging"))
+                    .withColumn("lift", F.try_divide(F.col("outdated_lagging") / F.col("outdated"),
+                                                     F.try_divide("others_lagging", "others"))))

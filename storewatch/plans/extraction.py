@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storewatch import schemas
-from storewatch.operators import bind, capture_stats, events, filters, grid
+from storewatch.operators import bind, capture_stats, events, filters, grid, pages
 from storewatch.plans.inputs import Inputs
 
 
@@ -136,3 +136,9 @@ def voided_cutoffs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshots voided by failed transaction-lag polls and their retries."""
     inputs = Inputs(spark, base_dir)
     return capture_stats.voided_cutoffs(inputs.captures(), inputs.table("lag_history"))
+
+
+def failed_poll_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Polls that brought no data, by cause: the connection, the login or a changed page."""
+    inputs = Inputs(spark, base_dir)
+    return pages.poll_causes(grid.page_details(inputs.captures(), inputs.specs))

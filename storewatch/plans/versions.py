@@ -92,3 +92,8 @@ def version_exception_filter(spark: SparkSession, base_dir: str, regions=None, p
     both = version_stats.tag_devices(pos, kiosk, ["region", "store_code", "program", "version",
                                                   "built_at", "status", "loaded_at"])
     return filters.version_exceptions(both, regions, programs)
+
+
+def outdated_program_lag_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether stores with an outdated program fall behind more often than others, by program."""
+    return version_stats.program_lag_risk(Inputs(spark, base_dir).table("lag_history"), *_tables(spark, base_dir))

@@ -13,6 +13,7 @@ from storewatch.plans.inputs import Inputs
 from storewatch.session import new_state_dir, standing_state_dir
 from storewatch.sources.tables import table_path
 from storewatch.streaming.ingest import capture_stream, start_ingest
+from storewatch.streaming.notices import LagNotices, start_notices
 from storewatch.streaming.tables import MONITORED, MonitoringTables
 
 def open_tables(inputs: Inputs, state_dir: str) -> MonitoringTables:
@@ -37,6 +38,12 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
+def _captures_source(spark: SparkSession, base_dir: str, glob: str = "*.parquet") -> tuple[str, str]:
+    """Folder and file pattern of the folder's `captures.parquet`, a file or a folder of files."""
+    source = table_path(base_dir, "captures")
+    return (source, glob) if _is_dir(spark, source) else (base_dir, "captures.parquet")
+
+
 def ingest_folder(spark: SparkSession, base_dir: str, source_dir: str | None = None,
                   glob: str = "*.parquet", max_files_per_trigger: int | None = 1000,
                   state_dir: str | None = None) -> MonitoringTables:
@@ -49,9 +56,7 @@ def ingest_folder(spark: SparkSession, base_dir: str, source_dir: str | None = N
     inputs = Inputs(spark, base_dir)
     recursive = source_dir is not None
     if source_dir is None:
-        source_dir = table_path(base_dir, "captures")
-        if not _is_dir(spark, source_dir):
-            source_dir, glob = base_dir, "captures.parquet"
+        source_dir, glob = _captures_source(spark, base_dir, glob)
     root = state_dir or new_state_dir(spark, "ingest")
     tables = open_tables(inputs, root)
     stream = capture_stream(spark, source_dir, glob, max_files_per_trigger, recursive)
@@ -90,3 +95,17 @@ def stream_hourly_feed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def capture_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final lag staging after ingesting the capture stream."""
     return standing_ingest(spark, base_dir).lag_staging()
+
+
+def stream_lag_notices(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                       max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """One notice when a store falls behind and one when it recovers, from the capture stream.
+
+    The state stays in the session's checkpoint folder unless `state_dir` names
+    another, so later runs read only what has arrived since.
+    """
+    root = state_dir or standing_state_dir(spark, "notices", base_dir)
+    notices = LagNotices(spark, root)
+    stream = capture_stream(spark, *_captures_source(spark, base_dir), max_files_per_trigger)
+    start_notices(stream, notices, Inputs(spark, base_dir).specs, root + "/checkpoint").awaitTermination()
+    return notices.current()
