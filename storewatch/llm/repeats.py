@@ -15,7 +15,7 @@ earlier document is settled as a whole too. What remains, mostly the edges of
 copied passages, is ranked again in groups of up to eleven strings by their
 common 40 bytes, and at last string by string.
 
-Ranks are 64-bit hashes. Each ranking is a grouped minimum, reduced per task
+Ranks are hashes. Each ranking is a grouped minimum, reduced per task
 before it is shuffled, and joined back to the positions, so a passage found in a
 third of all documents is no single task's work.
 """
@@ -43,7 +43,8 @@ GROUP = 11
 SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
-_CODES = np.random.default_rng(50).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_CODES, _OTHER_CODES = (np.random.default_rng(50).integers(0, 2**63, (2, 256), dtype=np.uint64) * np.uint64(2)
+                        + np.uint64(1))
 _ROWS = pa.schema([("key", pa.int64()), ("context", pa.int64()), ("doc_id", pa.int64()),
                    ("text_id", pa.int64()), ("place", pa.int64())])
 _KINDS = "key long, context long, doc_id long, text_id long, place long"
@@ -54,14 +55,14 @@ class Hasher:
 
     _powers = np.ones((2, 1), np.uint64)
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, codes: np.ndarray = _CODES):
         if Hasher._powers.shape[1] <= len(data):
             steps = np.empty((2, len(data) + 1), np.uint64)
             steps[:, 0], steps[0, 1:], steps[1, 1:] = 1, _BASE, pow(_BASE, -1, 2**64)
             Hasher._powers = np.multiply.accumulate(steps, axis=1)
         self.up = Hasher._powers[0]
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_CODES[data] * Hasher._powers[1, :len(data)], out=self.sums[1:])
+        np.cumsum(codes[data] * Hasher._powers[1, :len(data)], out=self.sums[1:])
 
     def __call__(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         x = (self.sums[end] - self.sums[start]) * self.up[start]
@@ -126,7 +127,8 @@ def divided(data: np.ndarray, places: np.ndarray, starts: np.ndarray, group: int
 
     Of the distances, 0 to `group` - 1 make one part, the next `group` another,
     so equal strings always fall into parts with the same common bytes. `starts`
-    tells where each open group's text begins in `data`.
+    tells where each open group's text begins in `data`. The context is a second,
+    independent hash, so single strings are told apart by 128 bits.
     """
     at, back, size = unpack(places)
     nearest, farthest = (back - size + 1) // group, back // group
@@ -137,9 +139,9 @@ def divided(data: np.ndarray, places: np.ndarray, starts: np.ndarray, group: int
     anchor, begin = at[owner] + back[owner], starts[owner]
     first = np.maximum(at[owner], anchor - near - group + 1)
     end = np.minimum((at + size)[owner], anchor - near + 1)
-    hashed = Hasher(data)
+    hashed, other = Hasher(data), Hasher(data, _OTHER_CODES)
     core = hashed(begin + anchor - near, begin + anchor - near - group + 1 + LENGTH)
-    return (core.view(np.int64), hashed(begin + first, begin + end + LENGTH - 1).view(np.int64), owner,
+    return (core.view(np.int64), other(begin + first, begin + end + LENGTH - 1).view(np.int64), owner,
             pack(first, anchor - first, end - first))
 
 
@@ -179,8 +181,9 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def _by_text(groups: DataFrame) -> DataFrame:
+    """Places per text; those that repeated rows bring again count once, so they don't multiply."""
     return (groups.groupBy(F.col("doc_id").alias("d"), F.col("text_id").alias("t"))
-                  .agg(F.collect_list("place").alias("places")))
+                  .agg(F.array_distinct(F.collect_list("place")).alias("places")))
 
 
 def earlier_passages(docs: DataFrame) -> DataFrame:

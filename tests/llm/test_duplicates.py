@@ -7,7 +7,7 @@ import numpy as np
 import xxhash
 
 from storewatch.llm.decontaminate import contaminated, remove_contaminated
-from storewatch.llm.repeats import LENGTH, remove_repeats
+from storewatch.llm.repeats import LENGTH, earlier_passages, remove_repeats
 from storewatch.llm.simhash import bucket_links, drop_near_duplicates, near_duplicates
 from tests.llm.rows import documents, empty, odd_texts, sentences
 
@@ -43,6 +43,16 @@ def test_repeats_match_a_scan_of_all_strings(spark):
     assert remove_repeats(empty(spark)).count() == 0
 
 
+def test_copies_of_a_row_do_not_multiply_its_places(spark):
+    text = sentences(4, 30)
+
+    def places(copies):
+        docs = documents(spark, [(1, text)] + [(2, text[9:] + "!")] * copies).selectExpr("*", "xxhash64(text) AS text_id")
+        return [sorted(r.places) for r in earlier_passages(docs).collect()]
+
+    assert places(1) == places(12) != []
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
