@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from storewatch.llm.stored import stored
 from storewatch.llm.text import Words, by_slice, shingle_hashes
 from storewatch.operators.graph import connected_components
+from storewatch.session import measured_joins
 
 SHINGLE_WORDS = 4
 #: Texts are linked if 100 times the shared shingles reach this many times all of them.
@@ -152,7 +153,8 @@ def _links(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Confirmed links (a, b) that connect all similar nodes; `nodes` has (node, size, bands)."""
     banded = nodes.select("node", "size", F.col("node").alias("part"), F.explode("bands").alias("key"))
     shared = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    members = stored(banded.join(shared, "key"), "members")
+    with measured_joins(nodes.sparkSession):
+        members = stored(banded.join(shared, "key"), "members")
     known = members.groupBy("node").agg(F.count(F.lit(1)).alias("buckets"))
     centers = members.join(known, "node").groupBy("key").agg(
         F.max_by(F.struct("node", "size", "part"), F.struct("buckets", -F.col("node"))).alias("c"))

@@ -16,15 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storewatch.functions.text import clean_text
-from storewatch.session import checkpoint_root
+from storewatch.session import checkpoint_root, measured_joins
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of `edges`, whose two columns hold linked nodes.
 
     `component` is the least node reachable. Self links and repeated or
-    reversed links change nothing; a link with a null end is left out.
+    reversed links change nothing; a link with a null end is left out. `edges`
+    is computed here, once, and its joins too broadcast only what is measured small.
     """
+    with measured_joins(edges.sparkSession):
+        return _components(edges)
+
+
+def _components(edges: DataFrame) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     a, b = edges.columns
     links = _downward(edges.select(F.col(a).alias("u"), F.col(b).alias("v"))).checkpoint()

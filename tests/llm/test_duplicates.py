@@ -85,6 +85,21 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(empty(spark)).count() == 0
 
 
+def test_dealt_fingerprints_are_not_broadcast(spark):
+    """Their file is small, but each is dealt into 28 buckets."""
+    docs = documents(spark, [(i, sentences(i % 6000, 12)) for i in range(6100)])
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "200k", "spark.sql.maxBroadcastTableSize": "4m"}
+    before = {name: spark.conf.get(name) for name in limits}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    try:
+        found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == 6100 and all(found[i] == found[i - 6000] for i in range(6000, 6100))
+
+
 def test_bucket_links_connect_what_all_pairs_connect():
     draw = np.random.default_rng(3)
     prints = np.unique(draw.integers(0, 2**9, 150, dtype=np.uint64))
