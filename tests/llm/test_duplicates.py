@@ -94,10 +94,12 @@ def test_dealt_fingerprints_are_not_broadcast(spark):
         spark.conf.set(name, value)
     try:
         found = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+        kept = {r.doc_id for r in drop_near_duplicates(docs).collect()}
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
     assert len(found) == 6100 and all(found[i] == found[i - 6000] for i in range(6000, 6100))
+    assert kept == set(found.values())
 
 
 def test_bucket_links_connect_what_all_pairs_connect():
