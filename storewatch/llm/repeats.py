@@ -17,7 +17,8 @@ common 40 bytes, and at last string by string.
 
 Ranks are hashes. Each ranking is a grouped minimum, reduced per task
 before it is shuffled, and joined back to the positions, so a passage found in a
-third of all documents is no single task's work.
+third of all documents is no single task's work. The joins hash the side that has
+one row for each key, and leave the many positions and the texts unsorted.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storewatch.llm.stored import stored
+from storewatch.llm.stored import short_lived, stored
 from storewatch.llm.text import slices, utf8
 
 LENGTH = 50
@@ -40,7 +41,8 @@ PREFIX = 18
 REACH = LENGTH - PREFIX + 1
 #: Starts of a group in the second ranking.
 GROUP = 11
-SLICE_BYTES = 1 << 20
+#: Bytes of text ranked at a time; the arrays of a slice should fit a processor's cache.
+SLICE_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _CODES, _OTHER_CODES = (np.random.default_rng(50).integers(0, 2**63, (2, 256), dtype=np.uint64) * np.uint64(2)
@@ -91,10 +93,10 @@ def unpack(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return place >> 16, place >> 8 & 255, place & 255
 
 
-def anchored(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Groups of starts by anchor: key, context, text, place within the text."""
+def anchored(data: np.ndarray, starts: np.ndarray, keys_only: bool = False) -> tuple[np.ndarray, ...]:
+    """Groups of starts by anchor: key and text, then context and place within the text unless `keys_only`."""
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(2 if keys_only else 4))
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     hashed = Hasher(data)
     n = len(data) - PREFIX + 1
@@ -105,18 +107,33 @@ def anchored(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     new, last = whole.copy(), whole.copy()
     change = least[1:] != least[:-1]
     new[1:] &= change | ~whole[:-1]
-    last[:-1] &= change | ~whole[1:]
-    at, end = np.flatnonzero(new), np.flatnonzero(last) + 1
+    at = np.flatnonzero(new)
     anchor = (least[at] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    return (prefix[anchor].view(np.int64), hashed(at, end + LENGTH - 1).view(np.int64), text[at],
+    key = prefix[anchor].view(np.int64)
+    if keys_only:
+        return key, text[at]
+    last[:-1] &= change | ~whole[1:]
+    end = np.flatnonzero(last) + 1
+    return (key, text[at], hashed(at, end + LENGTH - 1).view(np.int64),
             pack(at - starts[text[at]], anchor - at, end - at))
 
 
+def _first_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of the first ranking and the documents that have them, which is all that counting needs."""
+    for batch in batches:
+        done = 0
+        for part in slices(batch.column(1), SLICE_BYTES):
+            key, text = anchored(*utf8(part), keys_only=True)
+            ids = batch.column(0).slice(done, len(part)).to_numpy()[text]
+            done += len(part)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids)], names=["key", "doc_id"])
+
+
 def _first_ranking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
         for part in slices(batch.column(2), SLICE_BYTES):
-            key, context, text, place = anchored(*utf8(part))
+            key, text, context, place = anchored(*utf8(part))
             ids = [batch.column(i).slice(done, len(part)).to_numpy()[text] for i in (0, 1)]
             done += len(part)
             yield pa.RecordBatch.from_arrays(list(map(pa.array, (key, context, *ids, place))), schema=_ROWS)
@@ -165,19 +182,27 @@ def _split(group: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return split
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Rank groups; those found elsewhere come back as `known` (earlier, too) or still open."""
-    spread = stored(rows.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                        .where("low < high").select("key", "low"), "ranks")
-    shared = stored(rows.join(spread, "key"), "shared")
-    first = shared.groupBy("key", "low", "context").agg(F.min("doc_id").alias("first"))
-    first = stored(first, "contexts")
-    several = first.groupBy("key").agg(F.max("first").alias("last")).withColumnRenamed("key", "k")
-    first = first.join(several, F.col("key") == F.col("k")).select("key", "context", "first", "last")
-    return stored(shared.join(first, ["key", "context"])
-                        .where((F.col("doc_id") > F.col("first")) | (F.col("last") > F.col("low")))
-                        .select("doc_id", "text_id", "place", (F.col("doc_id") > F.col("first")).alias("known")),
-                  "groups")
+def _hashed(one_per_key: DataFrame) -> DataFrame:
+    """The side of a join to look up in; the other side, of positions or texts, needs no sort then."""
+    return one_per_key.hint("shuffle_hash")
+
+
+def settle(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rank groups; those found elsewhere come back as `known` (earlier, too) or still open.
+
+    `keys` has at least the columns key and doc_id of `rows`.
+    """
+    with short_lived(rows.sparkSession) as kept:
+        spread = kept(keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                          .where("low < high").select("key", "low"), "ranks")
+        shared = kept(rows.join(_hashed(spread), "key"), "shared")
+        first = kept(shared.groupBy("key", "low", "context").agg(F.min("doc_id").alias("first")), "contexts")
+        several = first.groupBy("key").agg(F.max("first").alias("last")).withColumnRenamed("key", "k")
+        first = first.join(_hashed(several), F.col("key") == F.col("k")).select("key", "context", "first", "last")
+        return stored(shared.join(_hashed(first), ["key", "context"])
+                            .where((F.col("doc_id") > F.col("first")) | (F.col("last") > F.col("low")))
+                            .select("doc_id", "text_id", "place", (F.col("doc_id") > F.col("first")).alias("known")),
+                      "groups")
 
 
 def _by_text(groups: DataFrame) -> DataFrame:
@@ -189,12 +214,15 @@ def _by_text(groups: DataFrame) -> DataFrame:
 def earlier_passages(docs: DataFrame) -> DataFrame:
     """(d, t, places): per document id and text hash, groups of starts of repeated strings."""
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text_id", "text")
-    groups = settle(rows.mapInArrow(_first_ranking, _KINDS))
+    groups = settle(rows.mapInArrow(_first_ranking, _KINDS),
+                    rows.select("doc_id", "text").mapInArrow(_first_keys, "key long, doc_id long"))
     found = groups.where("known")
     for size in (GROUP, 1):
         still = _by_text(groups.where("not known"))
-        joined = rows.join(still, (F.col("doc_id") == F.col("d")) & (F.col("text_id") == F.col("t")))
-        groups = settle(joined.select("doc_id", "text_id", "text", "places").mapInArrow(_split(size), _KINDS))
+        joined = rows.join(_hashed(still), (F.col("doc_id") == F.col("d")) & (F.col("text_id") == F.col("t")))
+        with short_lived(docs.sparkSession) as kept:
+            parts = kept(joined.select("doc_id", "text_id", "text", "places").mapInArrow(_split(size), _KINDS), "parts")
+            groups = settle(parts, parts)
         found = found.unionByName(groups.where("known"))
     return _by_text(found)
 
@@ -236,6 +264,6 @@ def remove_repeats(docs: DataFrame, with_bytes: bool = True) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, fields)],
                                           fields=[pa.field(*f) for f in fields])
 
-    joined = docs.join(found, (F.col("doc_id") == F.col("d")) & (F.col("text_id") == F.col("t")), "left")
+    joined = docs.join(_hashed(found), (F.col("doc_id") == F.col("d")) & (F.col("text_id") == F.col("t")), "left")
     out = joined.select("doc_id", cut("text", "places").alias("cut")).select("doc_id", "cut.*")
     return out if with_bytes else out.drop("kept")

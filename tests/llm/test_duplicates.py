@@ -2,6 +2,8 @@
 
 import hashlib
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import xxhash
@@ -9,6 +11,7 @@ import xxhash
 from storewatch.llm.decontaminate import contaminated, remove_contaminated
 from storewatch.llm.repeats import LENGTH, earlier_passages, remove_repeats
 from storewatch.llm.simhash import bucket_links, drop_near_duplicates, near_duplicates
+from storewatch.session import checkpoint_root
 from tests.llm.rows import documents, empty, odd_texts, sentences
 
 
@@ -53,6 +56,14 @@ def test_copies_of_a_row_do_not_multiply_its_places(spark):
     assert places(1) == places(12) != []
 
 
+def test_positions_and_texts_are_not_sorted_and_passing_tables_go(spark):
+    root = Path(urlparse(checkpoint_root(spark)).path)
+    before = set(root.iterdir())
+    kept = remove_repeats(documents(spark, passages()))
+    assert {p.name.split("-")[1] for p in set(root.iterdir()) - before} == {"groups"}
+    assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def plain_fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
